@@ -1,0 +1,5 @@
+"""DuckDB statements that state what the jobs return."""
+
+
+def all_statements() -> dict[str, str]:
+    return {}
