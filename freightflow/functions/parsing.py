@@ -27,9 +27,9 @@ DECIMAL_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
 BLANK_PATTERN = r"^\s*$"
 
 # Working-day layouts found in the exports: YYYY-MM-DD, YYYYMMDD, YYYY/M/D.
-_DASHED_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-_SLASHED_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+DASHED_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
+SLASHED_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,4 +74,4 @@ def parse_work_day(c: Column | str) -> Column:
         )
         return F.when(c.rlike(pattern), F.try_to_date(ymd, "yyyy-M-d"))
 
-    return F.coalesce(as_date(_DASHED_DATE), as_date(_COMPACT_DATE), as_date(_SLASHED_DATE))
+    return F.coalesce(as_date(DASHED_DATE), as_date(COMPACT_DATE), as_date(SLASHED_DATE))

@@ -6,9 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators import audits, curation
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import (
+    CITY_COORDS_SQL,
+    STATION_DIM_SQL,
+    TYPED_WAYBILLS_SQL,
+    FreightTables,
+    gazetteer_key_sql,
+    waybill_key_sql,
+)
 from freightflow.sources.sinks import write_csv
 
+# DuckDB statements of the same results.
+CITIES_MISSING_COORDS_SQL = (
+    "SELECT DISTINCT coalesce(a.city, c.city) AS city, c.lat, c.lng "
+    "FROM (SELECT city FROM station_review WHERE city IS NOT NULL) a "
+    f"FULL OUTER JOIN ({CITY_COORDS_SQL}) c ON a.city = c.city WHERE c.lat IS NULL"
+)
+COMBINED_STATION_LIST_SQL = (
+    f"SELECT {gazetteer_key_sql('station')} AS station, city, lng, lat FROM gazetteer "
+    f"UNION ALL SELECT station, city, lng, lat FROM ({STATION_DIM_SQL})"
+)
+STATION_DIM_DUPLICATES_SQL = (
+    f"SELECT city, station, count(*) AS n FROM (SELECT DISTINCT * FROM ({STATION_DIM_SQL})) "
+    "GROUP BY city, station"
+)
+STATION_MATCH_CHECKLIST_SQL = (
+    "WITH e AS (SELECT origin_station AS station, origin_bureau AS bureau FROM waybills "
+    "UNION ALL SELECT dest_station, dest_bureau FROM waybills) "
+    "SELECT DISTINCT e.station, e.bureau, g.city FROM e LEFT JOIN gazetteer g "
+    f"ON {gazetteer_key_sql('g.station')} = {waybill_key_sql('e.station')} WHERE e.station IS NOT NULL"
+)
+UNMATCHED_STATION_TRAFFIC_SQL = (
+    f"WITH w AS ({TYPED_WAYBILLS_SQL}), d AS ({STATION_DIM_SQL}), "
+    "e AS (SELECT 'origin' AS side, origin_station AS station, tons FROM w "
+    "UNION ALL SELECT 'dest', dest_station, tons FROM w) "
+    "SELECT side, station, count(*) AS waybills, sum(tons) AS tons FROM e "
+    "WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.station = e.station) GROUP BY side, station"
+)
+STATION_KEY_COLLISIONS_SQL = (
+    "WITH e AS (SELECT origin_station AS s FROM waybills UNION ALL SELECT dest_station FROM waybills), "
+    f"n AS (SELECT s AS raw_station, {waybill_key_sql('s')} AS station_key, count(*) AS waybills "
+    "FROM e WHERE s IS NOT NULL GROUP BY s) "
+    "SELECT station_key, raw_station, waybills FROM n WHERE station_key IN "
+    "(SELECT station_key FROM n GROUP BY station_key HAVING count(*) >= 2)"
+)
+REPEATED_WAYBILL_IDS_SQL = (
+    "WITH r AS (SELECT id, count(*) AS rows FROM waybills GROUP BY id HAVING count(*) > 1), "
+    "u AS (SELECT id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM waybills) GROUP BY id) "
+    "SELECT r.id, r.rows, u.distinct_rows FROM r JOIN u ON r.id = u.id"
+)
+
 
 def cities_missing_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed cities without a usable coordinate row: (city, lat, lng)."""

@@ -9,13 +9,52 @@ from freightflow.operators import corridors as ops
 from freightflow.operators import spatial
 from freightflow.operators.lanes import lane_totals, light_lanes, located_points
 from freightflow.plans.geocoding import flows
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import (
+    CITY_GROUPS_SQL,
+    LANES_SQL,
+    LOCATED_POINTS_SQL,
+    RADIUS_PAIRS_SQL,
+    FreightTables,
+)
 from freightflow.sources.sinks import write_csv
 
 # Neighbourhood radius in metres and the tonnage threshold of a corridor.
 RADIUS_M = 100_000
 TONNAGE_THRESHOLD = 300_000
 
+_EXPANSION_SQL = (
+    f"WITH g AS ({CITY_GROUPS_SQL}) SELECT og.center AS origin_center, l.origin_city, "
+    "dg.center AS dest_center, l.dest_city, l.tons "
+    f"FROM ({LANES_SQL}) l JOIN g og ON og.city = l.origin_city JOIN g dg ON dg.city = l.dest_city "
+    "WHERE l.tons < 300000"
+)
+_POOLING_SQL = (
+    f"SELECT origin_center, dest_center, sum(tons) AS tons FROM ({_EXPANSION_SQL}) "
+    "GROUP BY origin_center, dest_center"
+)
+
+# DuckDB statements of the same results.
+RADIUS_CITY_PAIRS_SQL = RADIUS_PAIRS_SQL
+NEIGHBOUR_GROUP_SIZES_SQL = f"SELECT center, count(*) AS members FROM ({RADIUS_PAIRS_SQL}) GROUP BY center"
+CITY_NEIGHBOUR_GROUPS_SQL = CITY_GROUPS_SQL
+CORRIDOR_LANE_EXPANSION_SQL = _EXPANSION_SQL
+CORRIDOR_POOLING_SQL = _POOLING_SQL
+VIABLE_CORRIDORS_SQL = f"SELECT * FROM ({_POOLING_SQL}) WHERE tons > 300000"
+CORRIDOR_STAGE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, count(*) AS n FROM ({sql})"
+    for stage, sql in (
+        ("points", LOCATED_POINTS_SQL),
+        ("pairs", RADIUS_PAIRS_SQL),
+        ("centers", f"SELECT DISTINCT center FROM ({RADIUS_PAIRS_SQL})"),
+        ("groups", CITY_GROUPS_SQL),
+        ("lanes", LANES_SQL),
+        ("light_lanes", f"SELECT * FROM ({LANES_SQL}) WHERE tons < 300000"),
+        ("expansions", _EXPANSION_SQL),
+        ("corridors", _POOLING_SQL),
+        ("viable", f"SELECT * FROM ({_POOLING_SQL}) WHERE tons > 300000"),
+    )
+)
+
 
 def _pairs(t: FreightTables, radius_m: float = RADIUS_M) -> DataFrame:
     return spatial.radius_pairs(located_points(t.station_dim()), radius_m)

@@ -7,10 +7,78 @@ from pyspark.sql import functions as F
 
 from freightflow.operators import curation, geocode
 from freightflow.operators.ranking import top_n
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import (
+    CITY_COORDS_SQL,
+    CITY_TONNAGE_SQL,
+    FLOWS_SQL,
+    STATION_DIM_SQL,
+    TYPED_COMPACT_SQL,
+    TYPED_WAYBILLS_SQL,
+    FreightTables,
+    gazetteer_key_sql,
+    waybill_key_sql,
+)
 from freightflow.sources.sinks import write_csv
 
 
+def _ends_sql(source: str, carry: str) -> str:
+    return (
+        f"SELECT 'origin' AS side, origin_station AS station, {carry} FROM ({source}) "
+        f"UNION ALL SELECT 'dest', dest_station, {carry} FROM ({source})"
+    )
+
+
+# DuckDB statements of the same results.
+STATION_NAME_KEYS_SQL = (
+    f"SELECT id, origin_station, dest_station, {waybill_key_sql('origin_station')} AS origin_key, "
+    f"{waybill_key_sql('dest_station')} AS dest_key FROM waybills"
+)
+GEOCODE_BY_GAZETTEER_SQL = (
+    f"WITH e AS ({_ends_sql('SELECT * FROM waybills', 'id')}) "
+    f"SELECT e.side, e.id, e.station, {waybill_key_sql('e.station')} AS station_key, g.city, g.lng, g.lat "
+    f"FROM e JOIN gazetteer g ON {gazetteer_key_sql('g.station')} = {waybill_key_sql('e.station')}"
+)
+CITY_TRAFFIC_REPORTS_SQL = (
+    f"WITH e AS ({_ends_sql(TYPED_WAYBILLS_SQL, 'wagons, tons, revenue')}), "
+    "c AS (SELECT city, avg(lng) AS lng, avg(lat) AS lat FROM gazetteer GROUP BY city), "
+    "t AS (SELECT e.side, g.city, sum(wagons)::BIGINT AS total_wagons, sum(tons) AS total_tons, "
+    "sum(revenue) AS total_revenue, avg(wagons) AS avg_wagons, avg(tons) AS avg_tons, "
+    "avg(revenue) AS avg_revenue FROM e JOIN gazetteer g "
+    f"ON {gazetteer_key_sql('g.station')} = {waybill_key_sql('e.station')} GROUP BY e.side, g.city) "
+    "SELECT t.*, c.lng, c.lat FROM t JOIN c ON t.city = c.city"
+)
+CITY_CENTROIDS_SQL = "SELECT city, avg(lng) AS lng, avg(lat) AS lat FROM gazetteer GROUP BY city"
+COMPLETE_CITY_COORDS_SQL = CITY_COORDS_SQL
+STATION_DIMENSION_BUILD_SQL = STATION_DIM_SQL
+GEOCODE_BY_STATION_DIM_SQL = (
+    f"WITH e AS ({_ends_sql('SELECT * FROM waybills_compact', 'id')}), d AS ({STATION_DIM_SQL}) "
+    f"SELECT e.side, e.id, e.station, {waybill_key_sql('e.station')} AS station_key, d.city, d.lng, d.lat "
+    f"FROM e JOIN d ON d.station = {waybill_key_sql('e.station')}"
+)
+SHIPMENT_POINTS_SQL = (
+    f"WITH e AS ({_ends_sql(TYPED_COMPACT_SQL, 'wagons, tons, revenue')}), d AS ({STATION_DIM_SQL}) "
+    f"SELECT e.side, {waybill_key_sql('e.station')} AS station, e.wagons, e.tons, e.revenue, d.lng, d.lat "
+    f"FROM e JOIN d ON d.station = {waybill_key_sql('e.station')}"
+)
+CITY_TONNAGE_REPORTS_SQL = CITY_TONNAGE_SQL
+CITY_THROUGHPUT_SQL = (
+    f"SELECT city, sum(wagons)::BIGINT AS wagons, sum(tons) AS tons, sum(revenue) AS revenue, "
+    f"avg(lng) AS lng, avg(lat) AS lat FROM ({CITY_TONNAGE_SQL}) GROUP BY city"
+)
+TOP_OUTBOUND_CITIES_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY tons DESC NULLS LAST, city ASC NULLS FIRST, "
+    "lng ASC NULLS FIRST, lat ASC NULLS FIRST))::INTEGER AS rank, city, lng, lat, wagons, tons, revenue "
+    f"FROM ({CITY_TONNAGE_SQL}) WHERE side = 'origin') WHERE rank <= 20"
+)
+GEOCODE_FUNNEL_SQL = (
+    f"WITH d AS (SELECT DISTINCT * FROM ({STATION_DIM_SQL})) "
+    "SELECT 'read' AS stage, count(*) AS n FROM waybills "
+    "UNION ALL SELECT 'origin_matched', count(*) FROM waybills w JOIN d ON w.origin_station = d.station "
+    f"UNION ALL SELECT 'both_matched', count(*) FROM ({FLOWS_SQL})"
+)
+GEOCODED_FLOWS_EXPORT_SQL = FLOWS_SQL
+
+
 def station_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waybill's id, raw stations and their keys (one direction suffix dropped)."""
     w = geocode.with_station_keys(FreightTables(spark, data_dir).waybills())

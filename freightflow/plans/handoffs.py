@@ -12,11 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightflow.plans.geocoding import flows, outbound_city_tonnage
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import CITY_TONNAGE_SQL, FLOWS_SQL, STATION_DIM_SQL, FreightTables
 from freightflow.session import new_run_dir
 from freightflow.sources import readers
 from freightflow.sources.sinks import write_csv
 
+# DuckDB statements of the same results: a round trip returns what was written.
+FLOWS_CSV_ROUNDTRIP_SQL = (
+    "SELECT commodity, commodity_code, origin_city, origin_lng, origin_lat, dest_city, dest_lng, "
+    f"dest_lat, is_turnkey, wagons, tons FROM ({FLOWS_SQL})"
+)
+STATION_DIM_RELOAD_SQL = STATION_DIM_SQL
+CITY_TONNAGE_RELOAD_SQL = (
+    f"SELECT city, wagons, tons, revenue, lng, lat FROM ({CITY_TONNAGE_SQL}) WHERE side = 'origin'"
+)
+
 
 def flows_csv_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the 12-column flows as one headerless CSV file and read them back in 11 columns.

@@ -7,7 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from freightflow.operators.curation import assigned_stations
 from freightflow.operators.geocode import gazetteer_stations as _gazetteer_stations
 from freightflow.operators.ingest import cast_measures, measure_rejects
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import (
+    TYPED_COMPACT_SQL,
+    TYPED_WAYBILLS_SQL,
+    FreightTables,
+    decimal_sql,
+    gazetteer_key_sql,
+    wagons_sql,
+)
+
+# DuckDB statements of the same results.
+WAYBILL_INGEST_SQL = TYPED_WAYBILLS_SQL
+COMPACT_WAYBILL_INGEST_SQL = TYPED_COMPACT_SQL
+MEASURE_PARSE_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT id, '{m}' AS measure, {m} AS raw_text FROM waybills "
+    f"WHERE {m} IS NOT NULL AND NOT regexp_matches({m}, '^\\s*$') "
+    f"AND ({parse(m)}) IS NULL"
+    for m, parse in (("wagons", wagons_sql), ("tons", decimal_sql), ("revenue", decimal_sql))
+)
+GAZETTEER_STATIONS_SQL = (
+    f"SELECT {gazetteer_key_sql('station')} AS station, city, lng, lat FROM gazetteer"
+)
+REVIEWED_STATION_CITIES_SQL = "SELECT station, city FROM station_review WHERE city IS NOT NULL"
+SUPPLEMENTARY_CITY_COORDS_SQL = "SELECT city, lng, lat FROM extra_coords"
 
 
 def waybill_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

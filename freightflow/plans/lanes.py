@@ -5,17 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.functions.parsing import COMPACT_DATE, DASHED_DATE, SLASHED_DATE
 from freightflow.operators import lanes as ops
 from freightflow.operators.features import LANE_FEATURES, lane_features, min_max_scale
 from freightflow.operators.ranking import top_n
 from freightflow.plans.geocoding import flows
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import (
+    FLOWS_SQL,
+    LANES_SQL,
+    LOCATED_POINTS_SQL,
+    STATION_DIM_SQL,
+    FreightTables,
+    haversine_sql,
+)
 from freightflow.sources.sinks import write_csv
 
 # Tonnage threshold between light and heavy lanes.
 TONNAGE_THRESHOLD = 300_000
 
 
+def _work_day_sql(col: str) -> str:
+    def form(pattern: str) -> str:
+        ymd = (
+            f"regexp_extract({col}, '{pattern}', 1) || '-' || lpad(regexp_extract({col}, '{pattern}', 2), 2, '0') "
+            f"|| '-' || lpad(regexp_extract({col}, '{pattern}', 3), 2, '0')"
+        )
+        return f"CASE WHEN regexp_matches({col}, '{pattern}') THEN TRY_CAST({ymd} AS DATE) END"
+
+    return (
+        "coalesce("
+        + ", ".join(form(p) for p in (DASHED_DATE, COMPACT_DATE, SLASHED_DATE))
+        + ")"
+    )
+
+
+_CITY_POINTS_SQL = f"SELECT DISTINCT city, lng, lat FROM ({STATION_DIM_SQL})"
+_LANES_WITH_ORIGIN_COORDS_SQL = (
+    f"SELECT l.origin_city, l.dest_city, l.tons, p.lng AS origin_lng, p.lat AS origin_lat "
+    f"FROM ({LANES_SQL}) l JOIN ({_CITY_POINTS_SQL}) p ON l.origin_city = p.city"
+)
+_FLOW_ORDER = (
+    "commodity, commodity_code, origin_city, origin_lng, origin_lat, dest_city, dest_lng, dest_lat, "
+    "wagons, tons, work_date"
+)
+
+# DuckDB statements of the same results.
+LANE_REPORT_SQL = LANES_SQL
+LIGHT_LANES_SQL = f"SELECT * FROM ({LANES_SQL}) WHERE tons < 300000"
+HEAVY_LANES_SQL = (
+    "SELECT (row_number() OVER (ORDER BY tons DESC, origin_city, dest_city))::INTEGER AS rank, "
+    f"origin_city, dest_city, tons FROM ({LANES_SQL}) WHERE tons > 300000"
+)
+LANE_COMMODITY_LOOKUP_SQL = (
+    f"WITH f AS ({FLOWS_SQL}), top AS (SELECT commodity, origin_city, dest_city FROM f "
+    "WHERE commodity IS NOT NULL GROUP BY commodity, origin_city, dest_city "
+    "ORDER BY sum(tons) DESC NULLS LAST, commodity ASC NULLS FIRST, origin_city ASC NULLS FIRST, "
+    "dest_city ASC NULLS FIRST LIMIT 1) "
+    "SELECT f.* FROM f JOIN top ON f.commodity = top.commodity AND f.origin_city = top.origin_city "
+    "AND f.dest_city = top.dest_city"
+)
+TURNKEY_FLOW_LISTING_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY is_turnkey ASC NULLS FIRST, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in _FLOW_ORDER.split(", "))
+    + f"))::INTEGER AS position, * FROM ({FLOWS_SQL})) WHERE position <= 1000"
+)
+TOP_LANES_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY tons DESC NULLS LAST, origin_city ASC NULLS FIRST, "
+    f"dest_city ASC NULLS FIRST))::INTEGER AS rank, origin_city, dest_city, tons FROM ({LANES_SQL})) "
+    "WHERE rank <= 20"
+)
+LANES_BY_ORIGIN_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY origin_city ASC NULLS FIRST, "
+    f"dest_city ASC NULLS FIRST))::INTEGER AS position, origin_city, dest_city, tons FROM ({LANES_SQL})) "
+    "WHERE position <= 10000"
+)
+COMMODITY_LANE_TOTALS_SQL = (
+    "SELECT commodity, origin_city, dest_city, count(*) AS flows, sum(wagons)::BIGINT AS wagons, "
+    f"sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY commodity, origin_city, dest_city"
+)
+DATED_LANE_TOTALS_SQL = (
+    f"SELECT {_work_day_sql('work_date')} AS work_day, origin_city, dest_city, count(*) AS flows, "
+    f"sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
+)
+CITY_POINTS_SQL = _CITY_POINTS_SQL
+LANES_WITH_ORIGIN_COORDS_SQL = _LANES_WITH_ORIGIN_COORDS_SQL
+LANE_FEATURE_VECTORS_SQL = (
+    "SELECT origin_city, dest_city, [tons, origin_lng, origin_lat] AS features "
+    f"FROM ({_LANES_WITH_ORIGIN_COORDS_SQL}) "
+    "WHERE tons IS NOT NULL AND origin_lng IS NOT NULL AND origin_lat IS NOT NULL"
+)
+LANE_FEATURE_SCALING_SQL = (
+    f"WITH v AS (SELECT * FROM ({_LANES_WITH_ORIGIN_COORDS_SQL}) "
+    "WHERE tons IS NOT NULL AND origin_lng IS NOT NULL AND origin_lat IS NOT NULL), "
+    "m AS (SELECT min(tons) AS t0, max(tons) AS t1, min(origin_lng) AS g0, max(origin_lng) AS g1, "
+    "min(origin_lat) AS a0, max(origin_lat) AS a1 FROM v) "
+    "SELECT origin_city, dest_city, tons, origin_lng, origin_lat, "
+    "CASE WHEN t1 = t0 THEN 0.5 ELSE (tons - t0) / (t1 - t0) END AS scaled_tons, "
+    "CASE WHEN g1 = g0 THEN 0.5 ELSE (origin_lng - g0) / (g1 - g0) END AS scaled_lng, "
+    "CASE WHEN a1 = a0 THEN 0.5 ELSE (origin_lat - a0) / (a1 - a0) END AS scaled_lat FROM v, m"
+)
+LANE_DISTANCES_SQL = (
+    "SELECT l.origin_city, l.dest_city, l.tons, o.lng AS origin_lng, o.lat AS origin_lat, "
+    f"d.lng AS dest_lng, d.lat AS dest_lat, {haversine_sql('o.lng', 'o.lat', 'd.lng', 'd.lat')} AS distance_m "
+    f"FROM ({LANES_SQL}) l JOIN ({LOCATED_POINTS_SQL}) o ON l.origin_city = o.city "
+    f"JOIN ({LOCATED_POINTS_SQL}) d ON l.dest_city = d.city"
+)
+
+
 def lanes(t: FreightTables) -> DataFrame:
     """Tons per directed lane of the table folder's flows."""
     return ops.lane_totals(flows(t))
@@ -75,7 +171,7 @@ def lane_commodity_lookup(
         [F.col("tons").desc_nulls_last()] + [F.col(k).asc_nulls_first() for k in keys],
         1,
     ).select(*keys)
-    return f.join(F.broadcast(heaviest), keys, "left_semi")
+    return f.join(F.broadcast(heaviest), keys, "left_semi").select(*ops.FLOW_COLUMNS)
 
 
 def turnkey_flow_listing(spark: SparkSession, data_dir: str, n: int = 1_000) -> DataFrame:

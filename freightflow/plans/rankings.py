@@ -13,9 +13,29 @@ from freightflow.operators.reports import (
     top_revenue,
     totals_by,
 )
-from freightflow.plans.tables import FreightTables
+from freightflow.plans.tables import TYPED_WAYBILLS_SQL, FreightTables
 from freightflow.sources.sinks import write_csv
 
+# DuckDB statements of the same results.
+WAYBILL_RANKINGS_SQL = f"WITH w AS ({TYPED_WAYBILLS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, {d} AS key_value, sum(wagons)::BIGINT AS total_wagons, "
+    "sum(tons) AS total_tons, sum(revenue) AS total_revenue, avg(wagons) AS avg_wagons, "
+    f"avg(tons) AS avg_tons, avg(revenue) AS avg_revenue FROM w GROUP BY {d}"
+    for d in RANKING_DIMENSIONS
+)
+TOP_REVENUE_ORIGIN_STATIONS_SQL = (
+    f"WITH w AS ({TYPED_WAYBILLS_SQL}), t AS (SELECT origin_station, sum(wagons)::BIGINT AS wagons, "
+    "sum(tons) AS tons, sum(revenue) AS revenue FROM w GROUP BY origin_station) "
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY revenue DESC NULLS LAST, "
+    "origin_station ASC NULLS FIRST))::INTEGER AS rank, origin_station, wagons, tons, revenue FROM t) "
+    "WHERE rank <= 100"
+)
+BUREAU_EXCHANGE_TOTALS_SQL = (
+    f"WITH w AS ({TYPED_WAYBILLS_SQL}) SELECT origin_bureau, dest_bureau, count(*) AS waybills, "
+    "sum(wagons)::BIGINT AS wagons, sum(tons) AS tons, sum(revenue) AS revenue FROM w "
+    "GROUP BY origin_bureau, dest_bureau"
+)
+
 
 def waybill_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Totals and averages of the measures for all six ranking dimensions.

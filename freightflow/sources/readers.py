@@ -35,14 +35,21 @@ def read_positional(
     """Read ``path`` and map its leading columns, by position, onto ``schema``.
 
     CSV is read with the explicit schema: short rows are padded with NULL and
-    extra fields are dropped.  Parquet columns are renamed by position and
+    extra fields are dropped.  An unquoted empty field is NULL and a quoted
+    empty field (``""``) is the empty text, which is how the sink writes
+    them, so text survives a round trip exactly; a bare ``\\N`` also reads
+    as NULL.  Parquet columns are renamed by position and
     cast to the layout's types; a file with fewer columns than the layout is
     an error, extra trailing columns are ignored.
     """
     fmt = _guess_format(path, fmt)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(
-            path
+        return (
+            spark.read.schema(schema)
+            .option("header", "false")
+            .option("mode", "PERMISSIVE")
+            .option("nullValue", "\\N")
+            .csv(path)
         )
     df = spark.read.format(fmt).load(path)
     if len(df.columns) < len(schema.fields):

@@ -26,9 +26,17 @@ from pyspark.sql import functions as F
 from freightflow.operators.curation import dedupe_station_dim, station_dimension
 from freightflow.operators.geocode import geocode_both_ends
 from freightflow.operators.ingest import cast_measures
+from freightflow.plans.tables import FLOWS_SQL, TYPED_WAYBILLS_SQL
 from freightflow.session import new_run_dir
 from freightflow.sources import layouts, readers
 
+# DuckDB statements of the final results: the stream ends where the batch jobs do.
+WAYBILL_STREAM_GEOCODED_FLOWS_SQL = FLOWS_SQL
+WAYBILL_STREAM_STATION_TOTALS_SQL = (
+    f"SELECT origin_station, sum(wagons)::BIGINT AS wagons, sum(tons) AS tons, sum(revenue) AS revenue "
+    f"FROM ({TYPED_WAYBILLS_SQL}) GROUP BY origin_station"
+)
+
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
