@@ -16,6 +16,7 @@ from freightflow.plans.tables import (
     RADIUS_PAIRS_SQL,
     FreightTables,
 )
+from freightflow.session import materialize
 from freightflow.sources.sinks import write_csv
 
 # Neighbourhood radius in metres and the tonnage threshold of a corridor.
@@ -86,7 +87,8 @@ class CorridorJob:
     ):
         self.threshold = threshold
         self.points = located_points(t.station_dim())
-        self.pairs = spatial.radius_pairs(self.points, radius_m)
+        # Pairs feed the group sizes, the groups and the stage counts: compute them once.
+        self.pairs = materialize(spatial.radius_pairs(self.points, radius_m))
         self.groups = spatial.city_groups(self.pairs)
         self.lanes = lane_totals(flows(t))
         self.light = light_lanes(self.lanes, threshold)

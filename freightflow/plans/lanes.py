@@ -18,6 +18,7 @@ from freightflow.plans.tables import (
     FreightTables,
     haversine_sql,
 )
+from freightflow.session import materialize
 from freightflow.sources.sinks import write_csv
 
 # Tonnage threshold between light and heavy lanes.
@@ -226,7 +227,8 @@ def lane_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: origin_city, dest_city, tons, origin_lng, origin_lat,
     scaled_tons, scaled_lng, scaled_lat.  No clustering is done.
     """
-    vectors = lane_features(_lanes_with_origin_coords(FreightTables(spark, data_dir)))
+    # The fit and the transform both read the lanes: compute them once.
+    vectors = materialize(lane_features(_lanes_with_origin_coords(FreightTables(spark, data_dir))))
     scaled = min_max_scale(vectors, "features", "scaled", size=len(LANE_FEATURES))
     return scaled.select(
         "origin_city",

@@ -12,6 +12,7 @@ from freightflow.operators.curation import (
 )
 from freightflow.operators.geocode import city_centroids
 from freightflow.operators.ingest import cast_measures
+from freightflow.session import materialize
 from freightflow.sources import readers
 
 
@@ -26,6 +27,7 @@ class FreightTables:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self._station_dim: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return readers.table_path(self.data_dir, name, self.fmt)
@@ -58,7 +60,16 @@ class FreightTables:
         return assigned_stations(self.station_review())
 
     def station_dim(self) -> DataFrame:
-        return station_dimension(self.station_review(), self.gazetteer(), self.extra_coords())
+        """The station dimension, built once per instance and checkpointed.
+
+        It is small (reviewed stations times their city's coordinate rows)
+        and a job joins it several times, so it is materialised once.
+        """
+        if self._station_dim is None:
+            self._station_dim = materialize(
+                station_dimension(self.station_review(), self.gazetteer(), self.extra_coords())
+            )
+        return self._station_dim
 
     def station_dim_distinct(self) -> DataFrame:
         return dedupe_station_dim(self.station_dim())

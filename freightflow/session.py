@@ -31,3 +31,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder path below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/freightflow/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at the shared folder if it has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small frames derived from large inputs that a job reads several
+    times (a scaler fit and a transform, k-means iterations, size checks):
+    the large input is scanned once, and a lost executor re-reads the
+    checkpoint files instead of recomputing from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
