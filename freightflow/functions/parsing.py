@@ -37,19 +37,18 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_wagons(c: Column | str) -> Column:
-    """Rule W: the wagon count of a text, or NULL."""
-    c = _col(c)
-    return F.when(
-        c.rlike(WAGONS_PATTERN), F.regexp_extract(c, WAGONS_PATTERN, 1).try_cast("int")
-    )
+    """Rule W: the wagon count of a text, or NULL.
+
+    One regular-expression pass: a text that does not match extracts as the
+    empty string, which ``try_cast`` turns into NULL like any other
+    unparsable value (and like an integer part too large for 32 bits).
+    """
+    return F.regexp_extract(_col(c), WAGONS_PATTERN, 1).try_cast("int")
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Rule D: the double value of a text, or NULL."""
-    c = _col(c)
-    return F.when(
-        c.rlike(DECIMAL_PATTERN), F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
-    )
+    """Rule D: the double value of a text, or NULL (one regular-expression pass)."""
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
 
 
 def is_blank(c: Column | str) -> Column:

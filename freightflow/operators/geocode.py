@@ -113,7 +113,7 @@ def city_traffic(
             F.avg("revenue").alias("avg_revenue"),
         )
     )
-    return per_city.join(bounded_broadcast(city_centroids(gazetteer)), "city").select(
+    return with_city_coords(per_city, city_centroids(gazetteer)).select(
         "side",
         "city",
         "total_wagons",
@@ -127,6 +127,11 @@ def city_traffic(
     )
 
 
+def with_city_coords(stats: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add each city's centroid (lng, lat) to a per-city aggregate; cities without one drop."""
+    return stats.join(bounded_broadcast(centroids.select("city", "lng", "lat")), "city")
+
+
 def geocode_by_dim(waybills: DataFrame, dim: DataFrame, carry: Sequence[str] = ("id",)) -> DataFrame:
     """Match each waybill end's key to station-dimension names; one row per match.
 
@@ -202,24 +207,37 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("lat").alias("dest_lat"),
     )
     w = typed_waybills
-    return (
-        w.join(origin, w["origin_station"] == origin["o_station"])
-        .join(dest, w["dest_station"] == dest["d_station"])
-        .select(
-            "commodity",
-            "commodity_code",
-            "origin_city",
-            "origin_lng",
-            "origin_lat",
-            "dest_city",
-            "dest_lng",
-            "dest_lat",
-            "is_turnkey",
-            "wagons",
-            "tons",
-            "work_date",
-        )
+    placed = w.join(origin, w["origin_station"] == origin["o_station"]).join(
+        dest, w["dest_station"] == dest["d_station"]
     )
+    return project_flows(placed, with_date="work_date" in w.columns)
+
+
+# The flows layout: goods, both placed ends, the flag and the two measures
+# kept for lanes; the working date is appended when the export has one.
+FLOW_COLUMNS = (
+    "commodity",
+    "commodity_code",
+    "origin_city",
+    "origin_lng",
+    "origin_lat",
+    "dest_city",
+    "dest_lng",
+    "dest_lat",
+    "is_turnkey",
+    "wagons",
+    "tons",
+)
+
+
+def project_flows(geocoded: DataFrame, with_date: bool = True) -> DataFrame:
+    """Project two-ended geocoded waybills to the flows layout.
+
+    Ids, stations, bureaus, shipper and revenue are dropped; ``work_date``
+    is kept as the last column when ``with_date`` is set.
+    """
+    cols = list(FLOW_COLUMNS) + (["work_date"] if with_date else [])
+    return geocoded.select(*cols)
 
 
 def geocode_funnel(waybills: DataFrame, dim: DataFrame) -> DataFrame:

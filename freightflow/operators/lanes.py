@@ -5,25 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightflow.functions.geo import haversine_m
+from freightflow.operators.geocode import FLOW_COLUMNS as FLOW_FIELDS
+from freightflow.operators.spatial import with_distance
 from freightflow.functions.parsing import parse_work_day
 from freightflow.operators.joins import bounded_broadcast
 from freightflow.operators.ranking import top_n
 
-FLOW_COLUMNS = (
-    "commodity",
-    "commodity_code",
-    "origin_city",
-    "origin_lng",
-    "origin_lat",
-    "dest_city",
-    "dest_lng",
-    "dest_lat",
-    "is_turnkey",
-    "wagons",
-    "tons",
-    "work_date",
-)
+# The dated flows layout: the flow columns with the working date appended.
+FLOW_COLUMNS = (*FLOW_FIELDS, "work_date")
 
 
 def lane_totals(flows: DataFrame) -> DataFrame:
@@ -142,17 +131,7 @@ def lane_distances(lanes: DataFrame, points: DataFrame) -> DataFrame:
         F.col("lng").alias("dest_lng"),
         F.col("lat").alias("dest_lat"),
     )
-    return (
-        lanes.join(o, "origin_city")
-        .join(d, "dest_city")
-        .select(
-            "origin_city",
-            "dest_city",
-            "tons",
-            "origin_lng",
-            "origin_lat",
-            "dest_lng",
-            "dest_lat",
-            haversine_m("origin_lng", "origin_lat", "dest_lng", "dest_lat").alias("distance_m"),
-        )
+    placed = lanes.join(o, "origin_city").join(d, "dest_city").select(
+        "origin_city", "dest_city", "tons", "origin_lng", "origin_lat", "dest_lng", "dest_lat"
     )
+    return with_distance(placed, "origin_lng", "origin_lat", "dest_lng", "dest_lat")

@@ -23,6 +23,18 @@ from freightflow.functions.geo import chord_for_distance, haversine_m, unit_vect
 _NEIGHBOUR_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
+def with_distance(
+    df: DataFrame,
+    lng1: str,
+    lat1: str,
+    lng2: str,
+    lat2: str,
+    output_col: str = "distance_m",
+) -> DataFrame:
+    """Add the rounded great-circle distance in metres between two points of each row."""
+    return df.withColumn(output_col, haversine_m(lng1, lat1, lng2, lat2))
+
+
 def _with_cell(points: DataFrame, side: float) -> DataFrame:
     x, y, z = unit_vector("lng", "lat")
     return points.withColumns(
@@ -71,9 +83,7 @@ def radius_pairs(points: DataFrame, radius_m: float = 100_000) -> DataFrame:
     )
     joined = centers.join(probes, ["cx", "cy", "cz"])
     return (
-        joined.withColumn(
-            "distance_m", haversine_m("center_lng", "center_lat", "city_lng", "city_lat")
-        )
+        with_distance(joined, "center_lng", "center_lat", "city_lng", "city_lat")
         .filter(F.col("distance_m") < radius_m)
         .select("center", "center_lng", "center_lat", "city", "city_lng", "city_lat", "distance_m")
     )

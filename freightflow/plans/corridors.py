@@ -77,20 +77,26 @@ def city_neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class CorridorJob:
-    """The frames of one corridor run, built once and shared by its outputs."""
+    """The frames of one corridor run, built once and shared by its outputs.
+
+    ``flows`` are city-to-city flows (any layout with origin_city, dest_city
+    and tons) and ``dim`` is the station dimension whose city points define
+    the neighbourhoods.
+    """
 
     def __init__(
         self,
-        t: FreightTables,
+        flows: DataFrame,
+        dim: DataFrame,
         radius_m: float = RADIUS_M,
         threshold: float = TONNAGE_THRESHOLD,
     ):
         self.threshold = threshold
-        self.points = located_points(t.station_dim())
+        self.points = located_points(dim)
         # Pairs feed the group sizes, the groups and the stage counts: compute them once.
         self.pairs = materialize(spatial.radius_pairs(self.points, radius_m))
         self.groups = spatial.city_groups(self.pairs)
-        self.lanes = lane_totals(flows(t))
+        self.lanes = lane_totals(flows)
         self.light = light_lanes(self.lanes, threshold)
 
     def corridors(self) -> DataFrame:
@@ -125,6 +131,25 @@ class CorridorJob:
         return out
 
 
+def find_corridors(
+    flows: DataFrame,
+    dim: DataFrame,
+    radius_m: float = RADIUS_M,
+    threshold: float = TONNAGE_THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """``(all corridors, viable corridors)`` pooled from ``flows`` over the neighbourhoods of ``dim``.
+
+    Both are (origin_center, dest_center, tons); viable ones carry more than
+    ``threshold`` tons.
+    """
+    job = CorridorJob(flows, dim, radius_m, threshold)
+    return job.corridors(), job.viable()
+
+
+def _job(t: FreightTables, radius_m: float = RADIUS_M, threshold: float = TONNAGE_THRESHOLD) -> CorridorJob:
+    return CorridorJob(flows(t), t.station_dim(), radius_m, threshold)
+
+
 def corridor_pooling(
     spark: SparkSession,
     data_dir: str,
@@ -138,7 +163,7 @@ def corridor_pooling(
     headerless CSV file (``corridors``), the viable ones as a second
     (``viable``), and the stage row counts to ``stage_counts``.
     """
-    job = CorridorJob(FreightTables(spark, data_dir), radius_m, threshold)
+    job = _job(FreightTables(spark, data_dir), radius_m, threshold)
     corridors = job.corridors()
     if out_dir:
         order = [F.col("tons").desc(), "origin_center", "dest_center"]
@@ -162,7 +187,7 @@ def viable_corridors(
 
     With ``out_dir`` they are written heaviest first as one headerless CSV file.
     """
-    viable = CorridorJob(FreightTables(spark, data_dir), threshold=threshold).viable()
+    viable = _job(FreightTables(spark, data_dir), threshold=threshold).viable()
     if out_dir:
         write_csv(
             viable, f"{out_dir}/viable", order_by=[F.col("tons").desc(), "origin_center", "dest_center"]
@@ -172,9 +197,9 @@ def viable_corridors(
 
 def corridor_lane_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each light lane once per (origin group, destination group) holding its ends."""
-    return CorridorJob(FreightTables(spark, data_dir)).expansion()
+    return _job(FreightTables(spark, data_dir)).expansion()
 
 
 def corridor_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every stage of the corridor job: stage, n."""
-    return CorridorJob(FreightTables(spark, data_dir)).stage_counts()
+    return _job(FreightTables(spark, data_dir)).stage_counts()

@@ -221,14 +221,17 @@ def lane_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lane_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lane tons and origin coordinates min-max scaled over all lanes.
+def scaled_lane_features(flows_df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Lane tons and origin coordinates of ``flows_df`` min-max scaled over all lanes.
 
-    Columns: origin_city, dest_city, tons, origin_lng, origin_lat,
-    scaled_tons, scaled_lng, scaled_lat.  No clustering is done.
+    Lanes are placed at every distinct coordinate row of their origin city
+    in ``dim``; rows with a NULL feature are left out.  Columns:
+    origin_city, dest_city, tons, origin_lng, origin_lat, scaled_tons,
+    scaled_lng, scaled_lat.  No clustering is done.
     """
+    placed = ops.with_origin_coords(ops.lane_totals(flows_df), ops.city_points(dim))
     # The fit and the transform both read the lanes: compute them once.
-    vectors = materialize(lane_features(_lanes_with_origin_coords(FreightTables(spark, data_dir))))
+    vectors = materialize(lane_features(placed))
     scaled = min_max_scale(vectors, "features", "scaled", size=len(LANE_FEATURES))
     return scaled.select(
         "origin_city",
@@ -242,6 +245,12 @@ def lane_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lane_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane tons and origin coordinates min-max scaled over all lanes."""
+    t = FreightTables(spark, data_dir)
+    return scaled_lane_features(flows(t), t.station_dim())
+
+
 def lane_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle length of every lane between its cities' coordinate rows."""
     t = FreightTables(spark, data_dir)

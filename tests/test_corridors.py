@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from freightflow.operators.corridors import corridor_totals, expand_lanes, expansion_count, viable_corridors
 from freightflow.operators.lanes import lane_totals, light_lanes
 from freightflow.operators.spatial import city_groups, radius_pairs
-from freightflow.plans import corridors, lanes
+from freightflow.plans import corridors, handoffs, lanes
 from freightflow.plans.geocoding import flows
 from freightflow.plans.tables import FreightTables
 from tests.conftest import data_dir
@@ -43,7 +43,8 @@ def test_hand_checked_corridors(spark):
 
 
 def test_two_step_totals_equal_summed_expansion(spark):
-    job = corridors.CorridorJob(FreightTables(spark, data_dir("sf0.01")))
+    t = FreightTables(spark, data_dir("sf0.01"))
+    job = corridors.CorridorJob(flows(t), t.station_dim())
     expanded = {
         (r.origin_center, r.dest_center): r.tons
         for r in job.expansion().groupBy("origin_center", "dest_center").agg(F.sum("tons").alias("tons")).collect()
@@ -82,3 +83,15 @@ def test_light_and_heavy_lanes_split_at_threshold(spark):
     heavy = lanes.heavy_lanes(spark, folder, threshold=t).count()
     exact = all_lanes.filter((F.col("tons") == t) | F.col("tons").isNull()).count()
     assert light + heavy + exact == all_lanes.count()
+
+
+def test_corridors_from_handed_over_flows(spark):
+    folder = data_dir("sf0.001")
+    t = FreightTables(spark, folder)
+    handed = handoffs.flows_csv_roundtrip(spark, folder)
+    pooled, viable = corridors.find_corridors(handed, t.station_dim(), threshold=30_000)
+    direct = {(r.origin_center, r.dest_center): r.tons for r in corridors.corridor_pooling(spark, folder, threshold=30_000).collect()}
+    got = {(r.origin_center, r.dest_center): r.tons for r in pooled.collect()}
+    assert got.keys() == direct.keys()
+    assert all(abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)) for k, v in direct.items())
+    assert all(r.tons > 30_000 for r in viable.collect())
