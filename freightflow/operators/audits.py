@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.stations import station_key
@@ -10,24 +10,35 @@ from freightflow.operators.geocode import gazetteer_stations, waybill_ends
 from freightflow.operators.joins import bounded_broadcast
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON encoding: equal exactly when the rows are equal.
+
+    The JSON of a fixed-schema struct leaves NULL fields out, so a NULL and
+    an empty text encode differently, and two NULLs encode alike.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def repeated_waybill_ids(waybills: DataFrame) -> DataFrame:
     """Ids on more than one row: rows, and distinct whole rows among them.
 
     ``distinct_rows = 1`` means exact repeats; more means re-keyed lines.
-    First a thin aggregate over ids alone finds the repeated ids; only their
-    rows are then compared whole, so the full-width rows of the vast majority
-    of unique ids are never shuffled for the comparison.
+    Each row is reduced to (id, fingerprint of the whole row), so only thin
+    rows are shuffled: first per (id, fingerprint), which collapses exact
+    repeats before the shuffle, then per id.  One scan, no join, and a hot
+    id costs no more than a cold one because both aggregates combine
+    map-side.
     """
-    repeated = (
-        waybills.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
+    per_variant = (
+        waybills.select("id", row_fingerprint(waybills).alias("fingerprint"))
+        .groupBy("id", "fingerprint")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    rows_of_repeated = waybills.join(bounded_broadcast(repeated.select("id")), "id", "left_semi")
-    distinct_rows = rows_of_repeated.distinct().groupBy("id").agg(
-        F.count(F.lit(1)).alias("distinct_rows")
+    return (
+        per_variant.groupBy("id")
+        .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .filter(F.col("rows") > 1)
     )
-    return repeated.join(distinct_rows, "id").select("id", "rows", "distinct_rows")
 
 
 def station_key_collisions(waybills: DataFrame) -> DataFrame:

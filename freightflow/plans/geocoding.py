@@ -246,13 +246,14 @@ def flows(t: FreightTables) -> DataFrame:
 
 
 def geocoded_flows_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """City-to-city flows with coordinates and working date (the 12-column flows layout).
 
-    With ``out_dir`` the flows are written as headerless CSV to ``flows``
-    (one file unless ``single_file`` is off, which fact-sized runs should
-    use) and the matching funnel to ``funnel``.
+    With ``out_dir`` the flows are written as headerless CSV to ``flows``,
+    one part file per partition in one folder (``single_file`` writes one
+    file, for small runs only: it sends every flow through one task), and
+    the matching funnel to ``funnel``.
     """
     t = FreightTables(spark, data_dir)
     result = flows(t)

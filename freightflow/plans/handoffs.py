@@ -28,14 +28,19 @@ CITY_TONNAGE_RELOAD_SQL = (
 )
 
 
-def flows_csv_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the 12-column flows as one headerless CSV file and read them back in 11 columns.
-
-    The write fails if ``target`` already exists.  The trailing working
-    date is dropped by the 11-column layout on the way back in.
+def flows_csv_roundtrip(
+    spark: SparkSession, data_dir: str, target: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Write the 12-column flows as headerless CSV and read them back in 11 columns.
+
+    Flows are fact-sized, so by default every partition writes its own part
+    file into the one target folder, which the reader takes back as one
+    table; ``single_file`` forces one file for small hand-offs.  The write
+    fails if ``target`` already exists.  The trailing working date is
+    dropped by the 11-column layout on the way back in.
     """
     target = target or new_run_dir(spark, "flows_csv_roundtrip")
-    write_csv(flows(FreightTables(spark, data_dir)), target, single_file=True)
+    write_csv(flows(FreightTables(spark, data_dir)), target, single_file=single_file)
     return readers.read_flows(spark, target, with_date=False, fmt="csv")
 
 
