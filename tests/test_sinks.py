@@ -109,3 +109,16 @@ def test_csv_and_parquet_layouts_read_alike(spark, scratch_dir):
     spark.read.parquet(readers.table_path(folder, "gazetteer")).write.option("header", "false").csv(target)
     csv = readers.read_gazetteer(spark, target, fmt="csv")
     assert sorted(parquet.collect(), key=str) == sorted(csv.collect(), key=str)
+
+
+def test_csv_export_folder_gives_the_same_flows(spark, scratch_dir):
+    # The odd folder's tables, re-exported as headerless CSV folders.
+    folder = data_dir("odd")
+    for name in ("waybills", "gazetteer", "station_review", "extra_coords"):
+        write_csv(spark.read.parquet(readers.table_path(folder, name)), os.path.join(scratch_dir, name), single_file=False)
+    from_csv = FreightTables(spark, scratch_dir, fmt="csv")
+    from_parquet = FreightTables(spark, folder)
+    assert sorted(from_csv.typed_waybills().collect(), key=str) == sorted(
+        from_parquet.typed_waybills().collect(), key=str
+    )
+    assert sorted(flows(from_csv).collect(), key=str) == sorted(flows(from_parquet).collect(), key=str)
