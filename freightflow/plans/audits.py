@@ -59,13 +59,13 @@ REPEATED_WAYBILL_IDS_SQL = (
 
 def cities_missing_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed cities without a usable coordinate row: (city, lat, lng)."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return curation.cities_missing_coords(t.assigned_stations(), t.city_coords())
 
 
 def combined_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised gazetteer stations and dimension stations in one list, by column name."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return curation.all_stations(t.gazetteer(), t.station_dim())
 
 
@@ -77,7 +77,7 @@ def station_dim_duplicates(
     With ``out_dir`` the counts are written largest first to ``counts`` and
     the one-row summary (total rows against distinct pairs) to ``summary``.
     """
-    dim = FreightTables(spark, data_dir).station_dim()
+    dim = FreightTables.of(spark, data_dir).station_dim()
     counts = curation.station_duplicates(dim)
     if out_dir:
         write_csv(counts, f"{out_dir}/counts", order_by=[F.col("n").desc(), "city", "station"])
@@ -93,7 +93,7 @@ def station_match_checklist(
     With ``out_dir`` the checklist is written as one headerless CSV file,
     sorted by city with unmatched (NULL) cities first.
     """
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     checklist = audits.station_match_checklist(t.waybills(), t.gazetteer())
     if out_dir:
         write_csv(
@@ -106,15 +106,15 @@ def station_match_checklist(
 
 def unmatched_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waybills and tons per side and raw station that has no dimension row."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return audits.unmatched_station_traffic(t.typed_waybills(), t.station_dim())
 
 
 def station_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw station names that share their key with another raw name."""
-    return audits.station_key_collisions(FreightTables(spark, data_dir).waybills())
+    return audits.station_key_collisions(FreightTables.of(spark, data_dir).waybills())
 
 
 def repeated_waybill_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on more than one waybill row, with their number of distinct whole rows."""
-    return audits.repeated_waybill_ids(FreightTables(spark, data_dir).waybills())
+    return audits.repeated_waybill_ids(FreightTables.of(spark, data_dir).waybills())

@@ -63,17 +63,17 @@ def _pairs(t: FreightTables, radius_m: float = RADIUS_M) -> DataFrame:
 
 def radius_city_pairs(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """All ordered pairs of city points within ``radius_m`` of each other."""
-    return _pairs(FreightTables(spark, data_dir), radius_m)
+    return _pairs(FreightTables.of(spark, data_dir), radius_m)
 
 
 def neighbour_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities within the radius of each city, itself included: center, members."""
-    return spatial.group_sizes(_pairs(FreightTables(spark, data_dir)))
+    return spatial.group_sizes(_pairs(FreightTables.of(spark, data_dir)))
 
 
 def city_neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """(center, city) pairs of neighbourhoods with more than one city."""
-    return spatial.city_groups(_pairs(FreightTables(spark, data_dir)))
+    return spatial.city_groups(_pairs(FreightTables.of(spark, data_dir)))
 
 
 class CorridorJob:
@@ -163,7 +163,7 @@ def corridor_pooling(
     headerless CSV file (``corridors``), the viable ones as a second
     (``viable``), and the stage row counts to ``stage_counts``.
     """
-    job = _job(FreightTables(spark, data_dir), radius_m, threshold)
+    job = _job(FreightTables.of(spark, data_dir), radius_m, threshold)
     corridors = job.corridors()
     if out_dir:
         order = [F.col("tons").desc(), "origin_center", "dest_center"]
@@ -187,7 +187,7 @@ def viable_corridors(
 
     With ``out_dir`` they are written heaviest first as one headerless CSV file.
     """
-    viable = _job(FreightTables(spark, data_dir), threshold=threshold).viable()
+    viable = _job(FreightTables.of(spark, data_dir), threshold=threshold).viable()
     if out_dir:
         write_csv(
             viable, f"{out_dir}/viable", order_by=[F.col("tons").desc(), "origin_center", "dest_center"]
@@ -197,9 +197,9 @@ def viable_corridors(
 
 def corridor_lane_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each light lane once per (origin group, destination group) holding its ends."""
-    return _job(FreightTables(spark, data_dir)).expansion()
+    return _job(FreightTables.of(spark, data_dir)).expansion()
 
 
 def corridor_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every stage of the corridor job: stage, n."""
-    return _job(FreightTables(spark, data_dir)).stage_counts()
+    return _job(FreightTables.of(spark, data_dir)).stage_counts()

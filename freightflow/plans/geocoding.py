@@ -81,13 +81,13 @@ GEOCODED_FLOWS_EXPORT_SQL = FLOWS_SQL
 
 def station_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waybill's id, raw stations and their keys (one direction suffix dropped)."""
-    w = geocode.with_station_keys(FreightTables(spark, data_dir).waybills())
+    w = geocode.with_station_keys(FreightTables.of(spark, data_dir).waybills())
     return w.select("id", "origin_station", "dest_station", "origin_key", "dest_key")
 
 
 def geocode_by_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waybill ends matched to gazetteer stations: side, id, station, station_key, city, lng, lat."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return geocode.geocode_by_gazetteer(t.waybills(), t.gazetteer())
 
 
@@ -100,7 +100,7 @@ def city_traffic_reports(
     ``outbound_totals``, ``inbound_totals``, ``outbound_averages`` and
     ``inbound_averages`` - each sorted by its revenue figure descending.
     """
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     traffic = geocode.city_traffic(t.typed_waybills(), t.gazetteer())
     if out_dir:
         cached = traffic.cache()
@@ -123,12 +123,12 @@ def city_traffic_reports(
 
 def city_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean lng and lat of each gazetteer city."""
-    return geocode.city_centroids(FreightTables(spark, data_dir).gazetteer())
+    return geocode.city_centroids(FreightTables.of(spark, data_dir).gazetteer())
 
 
 def complete_city_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gazetteer centroids plus hand-supplied city coordinates, neither overriding the other."""
-    return FreightTables(spark, data_dir).city_coords()
+    return FreightTables.of(spark, data_dir).city_coords()
 
 
 def station_dimension_build(
@@ -140,7 +140,7 @@ def station_dimension_build(
     station, lng, lat) to ``station_dim`` and the assigned cities without
     usable coordinates to ``cities_missing_coords``, for hand completion.
     """
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     dim = t.station_dim()
     if out_dir:
         write_csv(dim, f"{out_dir}/station_dim", single_file=False)
@@ -154,7 +154,7 @@ def station_dimension_build(
 
 def geocode_by_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact-export waybill ends matched to the station dimension by key."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return geocode.geocode_by_dim(t.waybills_compact(), t.station_dim()).select(
         "side", "id", "station", "station_key", "city", "lng", "lat"
     )
@@ -162,7 +162,7 @@ def geocode_by_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One located, measured point per matched compact-export waybill end."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return geocode.shipment_points(t.typed_compact(), t.station_dim())
 
 
@@ -197,7 +197,7 @@ def city_tonnage_reports(
     headerless CSV (city, lng, lat, wagons, tons, revenue), each sorted by
     tons descending.
     """
-    tonnage = _city_tonnage(FreightTables(spark, data_dir))
+    tonnage = _city_tonnage(FreightTables.of(spark, data_dir))
     if out_dir:
         cached = tonnage.cache()
         try:
@@ -216,12 +216,12 @@ def city_tonnage_reports(
 
 def city_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbound plus inbound freight per city, with the mean of its coordinate rows."""
-    return geocode.city_throughput(_city_tonnage(FreightTables(spark, data_dir)))
+    return geocode.city_throughput(_city_tonnage(FreightTables.of(spark, data_dir)))
 
 
 def top_outbound_cities(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` cities sending the most tons, numbered ``rank``."""
-    out = outbound_city_tonnage(FreightTables(spark, data_dir))
+    out = outbound_city_tonnage(FreightTables.of(spark, data_dir))
     return top_n(
         out,
         [
@@ -236,7 +236,7 @@ def top_outbound_cities(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def geocode_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, rows after matching origins, rows after matching both ends."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return geocode.geocode_funnel(t.waybills(), t.station_dim_distinct())
 
 
@@ -255,7 +255,7 @@ def geocoded_flows_export(
     file, for small runs only: it sends every flow through one task), and
     the matching funnel to ``funnel``.
     """
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     result = flows(t)
     if out_dir:
         write_csv(result, f"{out_dir}/flows", single_file=single_file)

@@ -40,19 +40,19 @@ def flows_csv_roundtrip(
     dropped by the 11-column layout on the way back in.
     """
     target = target or new_run_dir(spark, "flows_csv_roundtrip")
-    write_csv(flows(FreightTables(spark, data_dir)), target, single_file=single_file)
+    write_csv(flows(FreightTables.of(spark, data_dir)), target, single_file=single_file)
     return readers.read_flows(spark, target, with_date=False, fmt="csv")
 
 
 def station_dim_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the station dimension as CSV part files and read the folder back."""
     target = target or new_run_dir(spark, "station_dim_reload")
-    write_csv(FreightTables(spark, data_dir).station_dim(), target, single_file=False)
+    write_csv(FreightTables.of(spark, data_dir).station_dim(), target, single_file=False)
     return readers.read_station_dim(spark, target, fmt="csv")
 
 
 def city_tonnage_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write outbound city tonnage as one CSV file and reload it reordered for clustering."""
     target = target or new_run_dir(spark, "city_tonnage_reload")
-    write_csv(outbound_city_tonnage(FreightTables(spark, data_dir)), target, single_file=True)
+    write_csv(outbound_city_tonnage(FreightTables.of(spark, data_dir)), target, single_file=True)
     return readers.read_city_tonnage(spark, target, fmt="csv")

@@ -38,7 +38,7 @@ def waybill_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Every row is kept; unparsable measures are NULL.  With ``out_dir`` the
     typed table is also written there as Parquet.
     """
-    typed = FreightTables(spark, data_dir).typed_waybills()
+    typed = FreightTables.of(spark, data_dir).typed_waybills()
     if out_dir:
         typed.write.mode("errorifexists").parquet(f"{out_dir}/typed_waybills")
     return typed
@@ -46,7 +46,7 @@ def waybill_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def compact_waybill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12-column compact export with its measures typed."""
-    return FreightTables(spark, data_dir).typed_compact()
+    return FreightTables.of(spark, data_dir).typed_compact()
 
 
 def measure_parse_rejects(
@@ -58,7 +58,7 @@ def measure_parse_rejects(
     the typed waybill table, which keeps every row with NULL in place of each
     reject.
     """
-    raw = FreightTables(spark, data_dir).waybills()
+    raw = FreightTables.of(spark, data_dir).waybills()
     rejects = measure_rejects(raw)
     if out_dir:
         rejects.write.mode("errorifexists").parquet(f"{out_dir}/measure_rejects")
@@ -68,14 +68,14 @@ def measure_parse_rejects(
 
 def gazetteer_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gazetteer as (station, city, lng, lat), one final 站 or quote stripped from names."""
-    return _gazetteer_stations(FreightTables(spark, data_dir).gazetteer())
+    return _gazetteer_stations(FreightTables.of(spark, data_dir).gazetteer())
 
 
 def reviewed_station_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """(station, city) of every reviewed station that has a city."""
-    return assigned_stations(FreightTables(spark, data_dir).station_review())
+    return assigned_stations(FreightTables.of(spark, data_dir).station_review())
 
 
 def supplementary_city_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-supplied city coordinates as city, lng, lat."""
-    return FreightTables(spark, data_dir).extra_coords()
+    return FreightTables.of(spark, data_dir).extra_coords()

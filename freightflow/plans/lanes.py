@@ -124,7 +124,7 @@ def lane_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     With ``out_dir`` the lanes are listed heaviest first (``by_tons``) and in
     origin order (``by_origin``), and their number is written to ``count``.
     """
-    result = lanes(FreightTables(spark, data_dir))
+    result = lanes(FreightTables.of(spark, data_dir))
     if out_dir:
         cached = result.cache()
         try:
@@ -142,12 +142,12 @@ def lane_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def light_lanes(spark: SparkSession, data_dir: str, threshold: float = TONNAGE_THRESHOLD) -> DataFrame:
     """Lanes carrying less than ``threshold`` tons."""
-    return ops.light_lanes(lanes(FreightTables(spark, data_dir)), threshold)
+    return ops.light_lanes(lanes(FreightTables.of(spark, data_dir)), threshold)
 
 
 def heavy_lanes(spark: SparkSession, data_dir: str, threshold: float = TONNAGE_THRESHOLD) -> DataFrame:
     """Lanes carrying more than ``threshold`` tons, heaviest first, with ``rank``."""
-    return ops.heavy_lanes(lanes(FreightTables(spark, data_dir)), threshold)
+    return ops.heavy_lanes(lanes(FreightTables.of(spark, data_dir)), threshold)
 
 
 def lane_commodity_lookup(
@@ -163,7 +163,7 @@ def lane_commodity_lookup(
     the data - the one most worth a spot check - chosen by Spark and joined
     back, so the flows are never brought to the driver.
     """
-    f = flows(FreightTables(spark, data_dir))
+    f = flows(FreightTables.of(spark, data_dir))
     if commodity is not None and origin_city is not None and dest_city is not None:
         return ops.lookup_flows(f, commodity, origin_city, dest_city)
     keys = ["commodity", "origin_city", "dest_city"]
@@ -177,32 +177,32 @@ def lane_commodity_lookup(
 
 def turnkey_flow_listing(spark: SparkSession, data_dir: str, n: int = 1_000) -> DataFrame:
     """The first ``n`` flows by turnkey flag, missing flags first, numbered ``position``."""
-    return ops.flows_by_turnkey(flows(FreightTables(spark, data_dir)), n)
+    return ops.flows_by_turnkey(flows(FreightTables.of(spark, data_dir)), n)
 
 
 def top_lanes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` heaviest lanes, numbered ``rank``."""
-    return ops.top_lanes(lanes(FreightTables(spark, data_dir)), n)
+    return ops.top_lanes(lanes(FreightTables.of(spark, data_dir)), n)
 
 
 def lanes_by_origin(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` lanes in origin city order, numbered ``position``."""
-    return ops.lanes_by_origin(lanes(FreightTables(spark, data_dir)), n)
+    return ops.lanes_by_origin(lanes(FreightTables.of(spark, data_dir)), n)
 
 
 def commodity_lane_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, wagons and tons per commodity and lane."""
-    return ops.commodity_lane_totals(flows(FreightTables(spark, data_dir)))
+    return ops.commodity_lane_totals(flows(FreightTables.of(spark, data_dir)))
 
 
 def dated_lane_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows and tons per working day and lane."""
-    return ops.dated_lane_totals(flows(FreightTables(spark, data_dir)))
+    return ops.dated_lane_totals(flows(FreightTables.of(spark, data_dir)))
 
 
 def city_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (city, lng, lat) of the station dimension."""
-    return ops.city_points(FreightTables(spark, data_dir).station_dim())
+    return ops.city_points(FreightTables.of(spark, data_dir).station_dim())
 
 
 def _lanes_with_origin_coords(t: FreightTables) -> DataFrame:
@@ -211,12 +211,12 @@ def _lanes_with_origin_coords(t: FreightTables) -> DataFrame:
 
 def lanes_with_origin_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lane once per coordinate row of its origin city."""
-    return _lanes_with_origin_coords(FreightTables(spark, data_dir))
+    return _lanes_with_origin_coords(FreightTables.of(spark, data_dir))
 
 
 def lane_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``features = [tons, origin_lng, origin_lat]`` per lane and origin coordinate row."""
-    return lane_features(_lanes_with_origin_coords(FreightTables(spark, data_dir))).select(
+    return lane_features(_lanes_with_origin_coords(FreightTables.of(spark, data_dir))).select(
         "origin_city", "dest_city", "features"
     )
 
@@ -247,11 +247,11 @@ def scaled_lane_features(flows_df: DataFrame, dim: DataFrame) -> DataFrame:
 
 def lane_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lane tons and origin coordinates min-max scaled over all lanes."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return scaled_lane_features(flows(t), t.station_dim())
 
 
 def lane_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle length of every lane between its cities' coordinate rows."""
-    t = FreightTables(spark, data_dir)
+    t = FreightTables.of(spark, data_dir)
     return ops.lane_distances(lanes(t), ops.located_points(t.station_dim()))

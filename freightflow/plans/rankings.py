@@ -47,7 +47,7 @@ def waybill_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     by their revenue figure; an existing report folder is never overwritten.
     The summary is cached for the writes so the waybills are read once.
     """
-    summary = measure_summary(FreightTables(spark, data_dir).typed_waybills())
+    summary = measure_summary(FreightTables.of(spark, data_dir).typed_waybills())
     if out_dir:
         cached = summary.cache()
         try:
@@ -65,10 +65,10 @@ def waybill_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def top_revenue_origin_stations(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` origin stations with the most revenue: rank, origin_station, wagons, tons, revenue."""
-    totals = totals_by(FreightTables(spark, data_dir).typed_waybills(), "origin_station")
+    totals = totals_by(FreightTables.of(spark, data_dir).typed_waybills(), "origin_station")
     return top_revenue(totals, "origin_station", n)
 
 
 def bureau_exchange_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waybills, wagons, tons and revenue per (origin_bureau, dest_bureau)."""
-    return bureau_exchange(FreightTables(spark, data_dir).typed_waybills())
+    return bureau_exchange(FreightTables.of(spark, data_dir).typed_waybills())

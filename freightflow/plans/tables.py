@@ -29,6 +29,11 @@ class FreightTables:
         self.fmt = fmt
         self._station_dim: DataFrame | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | FreightTables") -> "FreightTables":
+        """``source`` itself when it already is a ``FreightTables``, else the Parquet folder it names."""
+        return source if isinstance(source, FreightTables) else cls(spark, source)
+
     def path(self, name: str) -> str:
         return readers.table_path(self.data_dir, name, self.fmt)
 

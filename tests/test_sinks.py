@@ -7,12 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from freightflow.plans import corridors, handoffs, rankings
+from freightflow.plans import corridors, handoffs, lanes, rankings
 from freightflow.plans.geocoding import flows
 from freightflow.plans.tables import FreightTables
 from freightflow.sources import layouts, readers
 from freightflow.sources.sinks import write_csv
 from tests.conftest import data_dir
+from tests.oracle import assert_same_rows, spark_rows
 
 
 def _part_files(folder):
@@ -122,3 +123,5 @@ def test_csv_export_folder_gives_the_same_flows(spark, scratch_dir):
         from_parquet.typed_waybills().collect(), key=str
     )
     assert sorted(flows(from_csv).collect(), key=str) == sorted(flows(from_parquet).collect(), key=str)
+    # Lane sums may differ in the last bits: the two formats partition differently.
+    assert_same_rows(spark_rows(lanes.lane_report(spark, from_csv)), spark_rows(lanes.lane_report(spark, folder)))
