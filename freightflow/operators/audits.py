@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.stations import station_key
 from freightflow.operators.geocode import gazetteer_stations, waybill_ends
-from freightflow.operators.joins import bounded_broadcast
+from freightflow.operators.joins import lookup_join
 
 
 def row_fingerprint(df: DataFrame) -> Column:
@@ -70,9 +70,9 @@ def unmatched_station_traffic(typed_waybills: DataFrame, dim: DataFrame) -> Data
     NULL stations never match and form their own group.  Columns: side,
     station, waybills, tons.
     """
-    known = bounded_broadcast(dim.select(F.col("station").alias("dim_station")).distinct())
-    ends = waybill_ends(typed_waybills, carry=["tons"])
-    lost = ends.join(known, ends["station"] == known["dim_station"], "left_anti")
+    known = dim.select(F.col("station").alias("dim_station")).distinct()
+    ends = waybill_ends(typed_waybills, carry=["id", "tons"])
+    lost = lookup_join(ends, known, ["station"], ["dim_station"], "left_anti")
     return lost.groupBy("side", "station").agg(
         F.count(F.lit(1)).alias("waybills"), F.sum("tons").alias("tons")
     )
@@ -84,9 +84,7 @@ def station_match_checklist(waybills: DataFrame, gazetteer: DataFrame) -> DataFr
     Rows with a NULL station drop.  This is the list a reviewer completes by
     hand to build the reviewed station list.
     """
-    stations = bounded_broadcast(
-        gazetteer_stations(gazetteer).select(F.col("station").alias("gazetteer_key"), "city")
-    )
+    stations = gazetteer_stations(gazetteer).select(F.col("station").alias("gazetteer_key"), "city")
     ends = (
         waybill_ends(waybills, with_bureau=True)
         .filter(F.col("station").isNotNull())
@@ -95,7 +93,7 @@ def station_match_checklist(waybills: DataFrame, gazetteer: DataFrame) -> DataFr
         .withColumn("station_key", station_key("station"))
     )
     return (
-        ends.join(stations, ends["station_key"] == stations["gazetteer_key"], "left")
+        lookup_join(ends, stations, ["station_key"], ["gazetteer_key"], "left")
         .select("station", "bureau", "city")
         .distinct()
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.functions.stations import gazetteer_key, station_key
-from freightflow.operators.joins import bounded_broadcast
+from freightflow.operators.joins import bounded_broadcast, lookup_join
 
 SIDES = ("origin", "dest")
 
@@ -75,13 +75,11 @@ def geocode_by_gazetteer(waybills: DataFrame, gazetteer: DataFrame) -> DataFrame
     gazetteer station's own coordinates).  A station listed twice in the
     gazetteer repeats the waybill.
     """
-    stations = bounded_broadcast(
-        gazetteer_stations(gazetteer).select(
-            F.col("station").alias("gazetteer_key"), "city", "lng", "lat"
-        )
+    stations = gazetteer_stations(gazetteer).select(
+        F.col("station").alias("gazetteer_key"), "city", "lng", "lat"
     )
     ends = waybill_ends(waybills, carry=["id"]).withColumn("station_key", station_key("station"))
-    return ends.join(stations, ends["station_key"] == stations["gazetteer_key"]).select(
+    return lookup_join(ends, stations, ["station_key"], ["gazetteer_key"]).select(
         "side", "id", "station", "station_key", "city", "lng", "lat"
     )
 
@@ -95,14 +93,14 @@ def city_traffic(
     avg_wagons, avg_tons, avg_revenue, lng, lat.  Measures are aggregated
     over joined rows, so a station listed twice counts its waybills twice.
     """
-    stations = bounded_broadcast(
-        gazetteer_stations(gazetteer).select(F.col("station").alias("gazetteer_key"), "city")
+    stations = gazetteer_stations(gazetteer).select(
+        F.col("station").alias("gazetteer_key"), "city"
     )
-    ends = waybill_ends(typed_waybills, carry=["wagons", "tons", "revenue"]).withColumn(
+    ends = waybill_ends(typed_waybills, carry=["id", "wagons", "tons", "revenue"]).withColumn(
         "station_key", station_key("station")
     )
     per_city = (
-        ends.join(stations, ends["station_key"] == stations["gazetteer_key"])
+        lookup_join(ends, stations, ["station_key"], ["gazetteer_key"])
         .groupBy("side", "city")
         .agg(
             F.sum("wagons").alias("total_wagons"),
@@ -137,15 +135,15 @@ def geocode_by_dim(waybills: DataFrame, dim: DataFrame, carry: Sequence[str] = (
 
     Columns: side, station (raw), station_key, the ``carry`` columns, and the
     dimension row's city, lng, lat.  The dimension is used as given, so a
-    repeated dimension row repeats the waybill.
+    repeated dimension row repeats the waybill.  ``carry`` should include
+    the waybill id, which keeps the rows of a hot station apart if the join
+    ever has to shuffle.
     """
-    stations = bounded_broadcast(
-        dim.select(F.col("station").alias("dim_station"), "city", "lng", "lat")
-    )
+    stations = dim.select(F.col("station").alias("dim_station"), "city", "lng", "lat")
     ends = waybill_ends(waybills, carry=list(carry)).withColumn(
         "station_key", station_key("station")
     )
-    return ends.join(stations, ends["station_key"] == stations["dim_station"]).drop("dim_station")
+    return lookup_join(ends, stations, ["station_key"], ["dim_station"]).drop("dim_station")
 
 
 def city_tonnage(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
@@ -154,7 +152,7 @@ def city_tonnage(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
     Columns: side, city, lng, lat, wagons, tons, revenue.  NULL coordinates
     group together; repeated rows and repeated matches count each time.
     """
-    matched = geocode_by_dim(typed_waybills, dim, carry=("wagons", "tons", "revenue"))
+    matched = geocode_by_dim(typed_waybills, dim, carry=("id", "wagons", "tons", "revenue"))
     return matched.groupBy("side", "city", "lng", "lat").agg(
         F.sum("wagons").alias("wagons"),
         F.sum("tons").alias("tons"),
@@ -179,7 +177,7 @@ def city_throughput(tonnage: DataFrame) -> DataFrame:
 
 def shipment_points(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
     """One located point per matched waybill end: side, station key, measures, lng, lat."""
-    matched = geocode_by_dim(typed_waybills, dim, carry=("wagons", "tons", "revenue"))
+    matched = geocode_by_dim(typed_waybills, dim, carry=("id", "wagons", "tons", "revenue"))
     return matched.select(
         "side", F.col("station_key").alias("station"), "wagons", "tons", "revenue", "lng", "lat"
     )
@@ -193,7 +191,7 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
     commodity, commodity_code, origin_city, origin_lng, origin_lat,
     dest_city, dest_lng, dest_lat, is_turnkey, wagons, tons, work_date.
     """
-    stations = bounded_broadcast(dim.select("station", "city", "lng", "lat"))
+    stations = dim.select("station", "city", "lng", "lat")
     origin = stations.select(
         F.col("station").alias("o_station"),
         F.col("city").alias("origin_city"),
@@ -207,8 +205,8 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("lat").alias("dest_lat"),
     )
     w = typed_waybills
-    placed = w.join(origin, w["origin_station"] == origin["o_station"]).join(
-        dest, w["dest_station"] == dest["d_station"]
+    placed = lookup_join(
+        lookup_join(w, origin, ["origin_station"], ["o_station"]), dest, ["dest_station"], ["d_station"]
     )
     return project_flows(placed, with_date="work_date" in w.columns)
 
@@ -247,14 +245,13 @@ def geocode_funnel(waybills: DataFrame, dim: DataFrame) -> DataFrame:
     dimension rows carry its origin and destination names; the stage counts
     are sums of those multiplicities, in one pass over the waybills.
     """
-    per_station = bounded_broadcast(
-        dim.groupBy("station").agg(F.count(F.lit(1)).alias("matches"))
-    )
+    per_station = dim.groupBy("station").agg(F.count(F.lit(1)).alias("matches"))
     o = per_station.select(F.col("station").alias("o_station"), F.col("matches").alias("o_matches"))
     d = per_station.select(F.col("station").alias("d_station"), F.col("matches").alias("d_matches"))
-    w = waybills.select("origin_station", "dest_station")
-    looked_up = w.join(o, w["origin_station"] == o["o_station"], "left").join(
-        d, w["dest_station"] == d["d_station"], "left"
+    # The id travels along so that a fallback salt can split a hot station.
+    w = waybills.select("id", "origin_station", "dest_station")
+    looked_up = lookup_join(
+        lookup_join(w, o, ["origin_station"], ["o_station"], "left"), d, ["dest_station"], ["d_station"], "left"
     )
     counts = looked_up.agg(
         F.count(F.lit(1)).alias("read"),
