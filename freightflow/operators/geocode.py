@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.functions.stations import gazetteer_key, station_key
-from freightflow.operators.joins import bounded_broadcast, lookup_join
+from freightflow.operators.joins import bounded_broadcast, fits_broadcast, lookup_join
 
 SIDES = ("origin", "dest")
 
@@ -205,8 +205,13 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("lat").alias("dest_lat"),
     )
     w = typed_waybills
+    small = fits_broadcast(stations)
     placed = lookup_join(
-        lookup_join(w, origin, ["origin_station"], ["o_station"]), dest, ["dest_station"], ["d_station"]
+        lookup_join(w, origin, ["origin_station"], ["o_station"], small=small),
+        dest,
+        ["dest_station"],
+        ["d_station"],
+        small=small,
     )
     return project_flows(placed, with_date="work_date" in w.columns)
 
@@ -250,8 +255,14 @@ def geocode_funnel(waybills: DataFrame, dim: DataFrame) -> DataFrame:
     d = per_station.select(F.col("station").alias("d_station"), F.col("matches").alias("d_matches"))
     # The id travels along so that a fallback salt can split a hot station.
     w = waybills.select("id", "origin_station", "dest_station")
+    small = fits_broadcast(per_station)
     looked_up = lookup_join(
-        lookup_join(w, o, ["origin_station"], ["o_station"], "left"), d, ["dest_station"], ["d_station"], "left"
+        lookup_join(w, o, ["origin_station"], ["o_station"], "left", small=small),
+        d,
+        ["dest_station"],
+        ["d_station"],
+        "left",
+        small=small,
     )
     counts = looked_up.agg(
         F.count(F.lit(1)).alias("read"),

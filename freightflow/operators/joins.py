@@ -50,6 +50,7 @@ def lookup_join(
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
     salts: int = JOIN_SALTS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``fact_keys[i] == lookup_keys[i]``; both key sets stay.
 
@@ -58,8 +59,12 @@ def lookup_join(
     joined on (key, salt): the fact salt is a hash of the whole fact row, so
     it is the same on every recomputation, and every salt of the lookup is
     present, so each fact row meets each matching lookup row exactly once.
+    ``small`` passes in the result of an earlier size check of the same
+    lookup, so a lookup used twice is counted once.
     """
-    if fits_broadcast(lookup, max_rows):
+    if small is None:
+        small = fits_broadcast(lookup, max_rows)
+    if small:
         cond = [facts[f] == lookup[k] for f, k in zip(fact_keys, lookup_keys)]
         return facts.join(F.broadcast(lookup), cond, how)
     salted = facts.withColumn(
