@@ -30,6 +30,10 @@ STATION_DIM_DUPLICATES_SQL = (
     f"SELECT city, station, count(*) AS n FROM (SELECT DISTINCT * FROM ({STATION_DIM_SQL})) "
     "GROUP BY city, station"
 )
+STATION_DIM_DUPLICATE_SUMMARY_SQL = (
+    "SELECT count(*) AS rows, count(DISTINCT (city, station)) AS pairs "
+    f"FROM (SELECT DISTINCT * FROM ({STATION_DIM_SQL}))"
+)
 STATION_MATCH_CHECKLIST_SQL = (
     "WITH e AS (SELECT origin_station AS station, origin_bureau AS bureau FROM waybills "
     "UNION ALL SELECT dest_station, dest_bureau FROM waybills) "
@@ -85,6 +89,14 @@ def station_dim_duplicates(
     return counts
 
 
+def station_dim_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows of the deduplicated station dimension and its distinct (city, station) pairs.
+
+    Equal numbers mean no station has two coordinate rows.
+    """
+    return curation.station_duplicate_summary(FreightTables.of(spark, data_dir).station_dim())
+
+
 def station_match_checklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
