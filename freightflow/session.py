@@ -35,7 +35,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at the shared folder if it has none yet."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) checkpoint into
+        # the folder named by spark.checkpoint.dir on the server side.
+        return
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
