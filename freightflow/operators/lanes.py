@@ -28,8 +28,9 @@ def light_lanes(lanes: DataFrame, threshold: float = 300_000) -> DataFrame:
 def heavy_lanes(lanes: DataFrame, threshold: float = 300_000) -> DataFrame:
     """Lanes with tons strictly above ``threshold``, heaviest first, numbered ``rank``."""
     heavy = lanes.filter(F.col("tons") > threshold)
-    # There are at most (total tons / threshold) heavy lanes, so numbering
-    # them in one ordered window is a small job.
+    # Numbering needs one ordered partition.  Heavy lanes are a subset of
+    # the lanes, at most one per ordered pair of cities, however many
+    # waybills there are, so that partition stays small.
     order = Window.orderBy(F.col("tons").desc(), F.col("origin_city").asc(), F.col("dest_city").asc())
     return heavy.select(
         F.row_number().over(order).alias("rank"), "origin_city", "dest_city", "tons"
