@@ -38,6 +38,8 @@ def test_hand_checked_corridors(spark):
         ("b", "b"): 3.0,
     }
     assert got == want
+    # Each of the three light lanes reaches two origin and two destination groups.
+    assert expand_lanes(light, groups).count() == 12
     viable = {(r.origin_center, r.dest_center) for r in viable_corridors(corridor_totals(light, groups), 14).collect()}
     assert viable == {("a", "c"), ("a", "d"), ("b", "c"), ("b", "d")}
 
