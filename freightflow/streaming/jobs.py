@@ -10,16 +10,19 @@ processed exactly once.
   log, so a restart neither loses nor repeats output rows.
 * ``stream_station_totals`` keeps running wagons, tons and revenue per
   origin station in streaming state and upserts the changed stations into
-  a result table after every micro-batch.  The table is stored as one full
-  snapshot per micro-batch (``version=<batch id>``); a replayed batch
-  rewrites its own snapshot from the one before it, so replays are
-  idempotent.  Late rows count like any other: nothing is windowed by date.
+  a result table after every micro-batch.  The table is an append-only log:
+  each micro-batch adds its changed stations' running totals, tagged with
+  the batch id, in a folder of its own, and the current totals are each
+  station's row of the highest batch.  Nothing is ever overwritten: a
+  replayed batch adds a second copy of the same rows, which changes no
+  result.  Late rows count like any other: nothing is windowed by date.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,7 @@ WAYBILL_STREAM_STATION_TOTALS_SQL = (
     f"FROM ({TYPED_WAYBILLS_SQL}) GROUP BY origin_station"
 )
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_TOTALS_SCHEMA = "origin_station string, wagons bigint, tons double, revenue double"
 
 
 def read_waybill_stream(
@@ -75,45 +78,37 @@ def stream_geocoded_flows(
     )
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
-    """Highest snapshot version of a result table (below ``before`` when given), or None."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except Exception:
-        return None
-    versions = {int(m.group(1)) for f in files if (m := _VERSION.search(f))}
-    if before is not None:
-        versions = {v for v in versions if v < before}
-    return max(versions) if versions else None
-
-
-def read_snapshot(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    """One snapshot of a versioned result table, without the version column."""
-    return spark.read.parquet(f"{table_dir}/version={version}")
-
-
 def upsert_totals(table_dir: str, key: str = "origin_station"):
     """A ``foreachBatch`` function that upserts a batch of updated totals by ``key``.
 
-    The new snapshot is the previous one less the batch's keys (compared
-    NULL-safely, so the NULL station is a key like any other) plus the
-    batch's rows.  Snapshots are small: one row per station.
+    The batch's rows are appended below ``table_dir`` in a new folder
+    ``batch=<id>/attempt=<uuid>``, tagged with the batch id.  A replayed
+    batch recomputes the same rows from the same state, so its second
+    attempt duplicates the first and the upsert stays idempotent.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, table_dir, before=batch_id)
-        merged = batch
-        if previous is not None:
-            old = read_snapshot(spark, table_dir, previous)
-            changed = F.broadcast(batch.select(F.col(key).alias("_changed")))
-            kept = old.join(changed, old[key].eqNullSafe(changed["_changed"]), "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        # The attempt name starts with a letter so it always reads back as text.
+        target = f"{table_dir}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(target)
 
     return upsert
 
 
+def current_totals(log: DataFrame, key: str = "origin_station") -> DataFrame:
+    """The latest totals per ``key`` of an upsert log: each key's row of its highest batch.
+
+    ``max_by`` combines partially before the shuffle, so a key changed in
+    every batch costs one row per task, not one row per batch.  The NULL
+    key is a key like any other.
+    """
+    values = [c for c in log.columns if c not in (key, "batch", "attempt")]
+    latest = log.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_latest")
+    )
+    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
 def stream_station_totals(waybills: DataFrame, table_dir: str, checkpoint_dir: str):
     """Start keeping running totals per origin station of a waybill stream; returns the query."""
     totals = (
@@ -135,13 +130,15 @@ def stream_station_totals(waybills: DataFrame, table_dir: str, checkpoint_dir: s
 
 
 def read_station_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current station totals: the latest snapshot of the result table."""
-    version = latest_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame(
-            [], "origin_station string, wagons bigint, tons double, revenue double"
-        )
-    return read_snapshot(spark, table_dir, version)
+    """The current station totals of a result table written by ``stream_station_totals``.
+
+    Before the first micro-batch has written anything the totals are empty.
+    """
+    try:
+        log = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], _TOTALS_SCHEMA)
+    return current_totals(log)
 
 
 def _waybill_source(data_dir: str) -> str:

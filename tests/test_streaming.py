@@ -69,7 +69,7 @@ def test_stream_station_totals_survive_restart(spark, scratch_dir):
         assert (gr is None and r is None) or abs(gr - r) <= 1e-6 * max(1.0, abs(r))
 
 
-def test_replayed_batch_rewrites_its_own_snapshot(spark, scratch_dir):
+def test_replayed_batch_changes_no_total(spark, scratch_dir):
     table = os.path.join(scratch_dir, "totals")
     upsert = jobs.upsert_totals(table)
     schema = "origin_station string, wagons bigint, tons double, revenue double"
@@ -81,3 +81,7 @@ def test_replayed_batch_rewrites_its_own_snapshot(spark, scratch_dir):
     assert sorted(got, key=str) == sorted(
         spark.createDataFrame([("a", 5, 5.0, 5.0), (None, 2, 2.0, 2.0)], schema).collect(), key=str
     )
+
+
+def test_totals_before_any_batch_are_empty(spark, scratch_dir):
+    assert jobs.read_station_totals(spark, os.path.join(scratch_dir, "none")).count() == 0
