@@ -1,4 +1,4 @@
-"""Rules W and D against a plain-Python statement of the same rules, on generated text."""
+"""Measure parsing and station keys against plain-Python statements of their rules, on generated text."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from freightflow.functions.parsing import parse_decimal, parse_wagons
+from freightflow.functions.stations import gazetteer_key, station_key
 
 # White space as the JVM's regular expressions define \s.
 _WS = " \t\n\x0b\f\r"
@@ -54,3 +55,27 @@ def test_rules_match_their_statement(spark, texts):
         assert r.w == rule_w(r.s), r.s
         want = rule_d(r.s)
         assert (r.d is None and want is None) or r.d == want, r.s
+
+
+def waybill_key(s):
+    if s is None:
+        return None
+    return s[:-1] if s and s[-1] in "东西南北境'," else s
+
+
+def gazetteer_key_of(s):
+    if s is None:
+        return None
+    return s[:-1] if s and s[-1] in "站'" else s
+
+
+NAMES = st.lists(st.one_of(st.none(), st.text(alphabet="甲乙丙东西南北境站',  ", max_size=6)), min_size=1, max_size=200)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names=NAMES)
+def test_keys_match_their_statement(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "s string")
+    for r in df.select("s", station_key("s").alias("k"), gazetteer_key("s").alias("g")).collect():
+        assert r.k == waybill_key(r.s)
+        assert r.g == gazetteer_key_of(r.s)
