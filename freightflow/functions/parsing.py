@@ -12,6 +12,8 @@ Waybill measures arrive as free text.  Two rules turn them into numbers:
 
 Anything else becomes NULL, and NULL stays NULL.  Both rules are plain
 regular expressions plus ``try_cast`` so they stay inside generated code.
+Patterns end in ``\\z`` (the very end of the text) rather than ``$``, which
+would also match before a final line terminator such as U+0085.
 """
 
 from __future__ import annotations
@@ -20,16 +22,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Rule W: signed integer part, optional fraction.  Group 1 is the integer part.
-WAGONS_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+WAGONS_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*\z"
 # Rule D: decimal number with optional exponent.  Group 1 is the number.
-DECIMAL_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+DECIMAL_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*\z"
 # Text that is missing in all but name: empty or only white space.
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"^\s*\z"
 
 # Working-day layouts found in the exports: YYYY-MM-DD, YYYYMMDD, YYYY/M/D.
-DASHED_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-SLASHED_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+DASHED_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
+SLASHED_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

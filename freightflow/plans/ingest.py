@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightflow.operators.curation import assigned_stations
 from freightflow.operators.geocode import gazetteer_stations as _gazetteer_stations
+from freightflow.functions.parsing import BLANK_PATTERN
 from freightflow.operators.ingest import cast_measures, measure_rejects
 from freightflow.plans.tables import (
     TYPED_COMPACT_SQL,
@@ -21,7 +22,7 @@ WAYBILL_INGEST_SQL = TYPED_WAYBILLS_SQL
 COMPACT_WAYBILL_INGEST_SQL = TYPED_COMPACT_SQL
 MEASURE_PARSE_REJECTS_SQL = " UNION ALL ".join(
     f"SELECT id, '{m}' AS measure, {m} AS raw_text FROM waybills "
-    f"WHERE {m} IS NOT NULL AND NOT regexp_matches({m}, '^\\s*$') "
+    f"WHERE {m} IS NOT NULL AND NOT regexp_matches({m}, '{BLANK_PATTERN}') "
     f"AND ({parse(m)}) IS NULL"
     for m, parse in (("wagons", wagons_sql), ("tons", decimal_sql), ("revenue", decimal_sql))
 )

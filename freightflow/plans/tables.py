@@ -12,6 +12,7 @@ from freightflow.operators.curation import (
 )
 from freightflow.operators.geocode import city_centroids
 from freightflow.operators.ingest import cast_measures
+from freightflow.functions.parsing import BLANK_PATTERN, DECIMAL_PATTERN, WAGONS_PATTERN
 from freightflow.session import materialize
 from freightflow.sources import readers
 
@@ -86,8 +87,10 @@ class FreightTables:
 # plan modules; each report's statement sits beside its job.
 
 # Rule W (wagons) and rule D (tons, revenue) applied to a text column.
-_W = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
-_D = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+# The same patterns serve both engines: the JVM's and DuckDB's regular
+# expressions agree on every construct used in them.
+_W = WAGONS_PATTERN
+_D = DECIMAL_PATTERN
 
 
 def wagons_sql(col: str) -> str:

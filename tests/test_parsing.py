@@ -27,6 +27,9 @@ WAGONS = [
     ("N/A", None),
     ("12,480.00", None),
     ("三", None),
+    ("3\n", 3),
+    ("0\x85", None),
+    ("7\u2028", None),
     (None, None),
 ]
 
@@ -44,6 +47,7 @@ DECIMALS = [
     ("三", None),
     ("1e", None),
     ("--1", None),
+    ("1e10\x85", None),
     (None, None),
 ]
 
@@ -70,7 +74,7 @@ def test_blank(spark):
 
 
 def test_work_day_layouts(spark):
-    texts = ["2016-03-07", "2016-3-7", "20160307", "2016/3/7", "2016/03/07", "2016-02-30", "07/03/2016", None]
+    texts = ["2016-03-07", "2016-3-7", "20160307", "2016/3/7", "2016/03/07", "2016-02-30", "07/03/2016", "2016-03-07\n", None]
     rows = _one_column(spark, texts).select(parse_work_day("s").alias("d")).collect()
     march7 = dt.date(2016, 3, 7)
-    assert [r.d for r in rows] == [march7] * 5 + [None, None, None]
+    assert [r.d for r in rows] == [march7] * 5 + [None, None, None, None]

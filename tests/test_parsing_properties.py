@@ -37,7 +37,7 @@ def rule_d(text):
 TEXTS = st.lists(
     st.one_of(
         st.none(),
-        st.text(alphabet="0123456789+-.eE ,\t三x", max_size=12),
+        st.text(alphabet="0123456789+-.eE ,\t\n\x85\u2028三x", max_size=12),
         st.from_regex(r"\s?[+-]?[0-9]{1,12}(\.[0-9]{0,3})?\s?", fullmatch=True),
         st.from_regex(r"[+-]?(\.[0-9]{1,3}|[0-9]{1,4}\.?[0-9]{0,2})([eE][+-]?[0-9]{1,2})?", fullmatch=True),
     ),
