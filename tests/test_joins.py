@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from freightflow.operators.geocode import waybill_ends
 from freightflow.operators.joins import lookup_join
+from freightflow.plans.tables import FreightTables
+from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -34,3 +37,13 @@ def test_salted_join_spreads_a_hot_key(frames):
     salted = lookup_join(facts, lookup, ["key"], ["lk"], "inner", max_rows=0, salts=8)
     plan_rows = salted.filter("key = 'hot'").count()
     assert plan_rows == 2 * facts.filter("key = 'hot'").count()
+
+
+def test_salted_geocoding_on_real_tables(spark):
+    t = FreightTables(spark, data_dir("sf0.01"))
+    ends = waybill_ends(t.typed_waybills(), carry=["id", "tons"])
+    dim = t.station_dim().select("station", "city")
+    for how in ("inner", "left_anti"):
+        broadcast = lookup_join(ends, dim, ["station"], ["station"], how)
+        salted = lookup_join(ends, dim, ["station"], ["station"], how, max_rows=0)
+        assert_same_rows(spark_rows(salted), spark_rows(broadcast))
