@@ -55,7 +55,8 @@ def read_waybill_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", "false").csv(source)
+        # Empty and missing fields read as the batch reader reads them.
+        return reader.option("header", "false").option("nullValue", "\\N").csv(source)
     return reader.format(fmt).load(source)
 
 

@@ -10,6 +10,7 @@ from freightflow.plans.tables import FreightTables
 from freightflow.streaming import jobs
 from freightflow.operators.curation import dedupe_station_dim
 from freightflow.sources import readers
+from freightflow.sources.sinks import write_csv
 from tests.conftest import data_dir
 
 
@@ -85,3 +86,16 @@ def test_replayed_batch_changes_no_total(spark, scratch_dir):
 
 def test_totals_before_any_batch_are_empty(spark, scratch_dir):
     assert jobs.read_station_totals(spark, os.path.join(scratch_dir, "none")).count() == 0
+
+
+def test_csv_stream_reads_like_the_batch_reader(spark, scratch_dir):
+    folder = data_dir("odd")
+    inbox = os.path.join(scratch_dir, "inbox")
+    write_csv(spark.read.parquet(readers.table_path(folder, "waybills")), inbox, single_file=False)
+    out, ckpt = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "ckpt")
+    stream = jobs.read_waybill_stream(spark, inbox, fmt="csv")
+    stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(
+        out
+    ).awaitTermination()
+    batch = readers.read_waybills(spark, inbox, fmt="csv")
+    assert sorted(spark.read.parquet(out).collect(), key=str) == sorted(batch.collect(), key=str)
