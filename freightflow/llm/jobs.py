@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm import bpe, licenses, packing
+from freightflow.llm import bpe, embeddings, licenses, packing, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the group of near-duplicates that it is in."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return embeddings.near_duplicates(table(spark, data_dir, "embeddings"))
