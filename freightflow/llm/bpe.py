@@ -25,13 +25,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 #: Chunks that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Texts that are encoded together.
-TOGETHER = 1_000
+TOGETHER = 500
 #: Widths of the matrices in which short words are merged.
 WIDTHS = (8, 12, 16, 32, 64)
 #: Rows of one such matrix.
@@ -311,6 +309,13 @@ def share_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few results are held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Encoded texts as an Arrow list of integers each."""
     ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
@@ -327,30 +332,31 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     model = share_vocabulary(docs.sparkSession, path)
 
-    @arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(model.value)
-        for batch in texts:
-            yield id_lists(list(bpe.encode_all(batch.to_pylist())))
+        for batch in in_slices(batches):
+            tokens = id_lists(list(bpe.encode_all(batch["text"].to_pylist())))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], tokens], ["doc_id", "tokens"])
 
-    return docs.select("doc_id", encode(F.col("text")).alias("tokens"))
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(encode, f"doc_id {docs.dtypes[0][1]}, tokens array<int>")
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Text of every token list: the columns of ``encoded`` it names, and ``text``.
+    """Text of every token list: ``doc_id, tokens, text``.
 
-    Takes ``doc_id`` and ``tokens``; a null or empty list gives an empty text.
+    A null or empty list gives an empty text.
     """
     model = share_vocabulary(encoded.sparkSession, path)
 
-    @arrow_udf("string")
-    def decode(tokens: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(model.value)
-        for batch in tokens:
-            ids = batch.flatten().to_pylist()
-            ends = np.cumsum([0, *(n or 0 for n in batch.value_lengths().to_pylist())]).tolist()
-            yield pa.array(
-                [bpe.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string()
+        for batch in in_slices(batches):
+            texts = [bpe.decode(row.values.to_pylist() if row.is_valid else ()) for row in batch["tokens"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["tokens"], pa.array(texts, pa.string())],
+                ["doc_id", "tokens", "text"],
             )
 
-    return encoded.select("doc_id", "tokens", decode(F.col("tokens")).alias("text"))
+    encoded = encoded.select("doc_id", "tokens")
+    return encoded.mapInArrow(decode, f"doc_id {encoded.dtypes[0][1]}, tokens array<int>, text string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm import bpe, embeddings, licenses, packing, simhash
+from freightflow.llm import bpe, embeddings, licenses, packing, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +55,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, data_dir, "documents"))
 
 
+def score_toxicity(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and probabilities of two categories for ``docs``: toxic junk, and toxic.
+
+    The chain is fitted on the labelled rows of the folder's own documents.
+    """
+    labels = table(spark, data_dir, "labels").select(
+        "doc_id",
+        (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_junk"),
+        "toxic",
+    )
+    chain = toxicity.fit_chain(table(spark, data_dir, "documents"), labels, ["toxic_junk", "toxic"])
+    return chain.predict(docs)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it is taken as toxic."""
+    scores = score_toxicity(table(spark, data_dir, "documents"), spark, data_dir)
+    return scores.select(
+        "doc_id",
+        F.col("toxic_junk").alias("junk_probability"),
+        F.col("toxic").alias("probability"),
+        (F.col("toxic") >= 0.5).alias("toxic"),
+    )
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash of every document and the group of near-duplicates that it is in."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
@@ -68,3 +93,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embeddings.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes and more that stand in several places."""
+    cut = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
