@@ -210,7 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Returns ``doc_id``; ``n_bytes``, the size of the whole text; ``removed``,
     the stretches taken out (start and end in bytes, disjoint, in order); and
-    ``kept``, the remaining bytes.  All places of a passage go, the first one
+    ``kept``, the remaining bytes, and ``text``, their whole characters.  All places of a passage go, the first one
     too.  A null or empty text stays empty.  Ids must not repeat; rows without
     one are left out, and so are other columns.
     """
@@ -218,7 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         F.collect_set(F.struct("start", "end")).alias("places")
     )
 
-    @arrow_udf("struct<n_bytes: bigint, removed: array<struct<start: bigint, end: bigint>>, kept: binary>")
+    @arrow_udf("struct<n_bytes: bigint, removed: array<struct<start: bigint, end: bigint>>, kept: binary, text: string>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
         for text, spans in zip(texts.to_pylist(), places.to_pylist(), strict=True):
@@ -231,11 +231,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                     removed.append({"start": start, "end": end})
             edges = [0, *(x for span in removed for x in span.values()), len(raw)]
             kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            rows.append({"n_bytes": len(raw), "removed": removed, "kept": kept})
+            # A cut may split a character; the text leaves out what remains of it.
+            text = kept.decode(errors="ignore")
+            rows.append({"n_bytes": len(raw), "removed": removed, "kept": kept, "text": text})
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.array(
-            rows, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
-        )
+        fields = {"n_bytes": pa.int64(), "removed": pa.list_(span), "kept": pa.binary(), "text": pa.string()}
+        return pa.array(rows, pa.struct(list(fields.items())))
 
     return (
         docs.where("doc_id IS NOT NULL")
