@@ -60,13 +60,18 @@ def lanes_by_origin(lanes: DataFrame, n: int = 10_000) -> DataFrame:
     )
 
 
-def lookup_flows(flows: DataFrame, commodity: str, origin_city: str, dest_city: str) -> DataFrame:
-    """Flows of one commodity on one lane, matched exactly (no trimming or case folding)."""
-    return flows.filter(
-        (F.col("commodity") == commodity)
-        & (F.col("origin_city") == origin_city)
-        & (F.col("dest_city") == dest_city)
-    )
+def lookup_flows(
+    flows: DataFrame,
+    commodity: str | None = None,
+    origin_city: str | None = None,
+    dest_city: str | None = None,
+) -> DataFrame:
+    """Flows that equal every given value exactly (no trimming or case folding)."""
+    given = {"commodity": commodity, "origin_city": origin_city, "dest_city": dest_city}
+    for column, value in given.items():
+        if value is not None:
+            flows = flows.filter(F.col(column) == value)
+    return flows
 
 
 def flows_by_turnkey(flows: DataFrame, n: int = 1_000) -> DataFrame:

@@ -157,14 +157,14 @@ def lane_commodity_lookup(
     origin_city: str | None = None,
     dest_city: str | None = None,
 ) -> DataFrame:
-    """All flows of one commodity on one lane.
+    """All flows of one commodity on one lane; each given value narrows the lookup.
 
     Without parameters the lookup is for the heaviest (commodity, lane) of
     the data - the one most worth a spot check - chosen by Spark and joined
     back, so the flows are never brought to the driver.
     """
     f = flows(FreightTables.of(spark, data_dir))
-    if commodity is not None and origin_city is not None and dest_city is not None:
+    if any(value is not None for value in (commodity, origin_city, dest_city)):
         return ops.lookup_flows(f, commodity, origin_city, dest_city)
     keys = ["commodity", "origin_city", "dest_city"]
     heaviest = top_n(

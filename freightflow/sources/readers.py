@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base}/{name}.parquet" if fmt == "parquet" else f"{base}/{name}"
 
 
+#: How texts are read: quotes are doubled inside quotes, as the sink writes
+#: them, and no text of an export stands for NULL (this is a private character).
+CSV_TEXT = {"escape": '"', "nullValue": "\ue000"}
+
+
 def _guess_format(path: str, fmt: str | None) -> str:
     if fmt:
         return fmt
@@ -37,8 +42,7 @@ def read_positional(
     CSV is read with the explicit schema: short rows are padded with NULL and
     extra fields are dropped.  An unquoted empty field is NULL and a quoted
     empty field (``""``) is the empty text, which is how the sink writes
-    them, so text survives a round trip exactly; a bare ``\\N`` also reads
-    as NULL.  Parquet columns are renamed by position and
+    them, so text survives a round trip exactly, line breaks included.  Parquet columns are renamed by position and
     cast to the layout's types; a file with fewer columns than the layout is
     an error, extra trailing columns are ignored.
     """
@@ -48,7 +52,7 @@ def read_positional(
             spark.read.schema(schema)
             .option("header", "false")
             .option("mode", "PERMISSIVE")
-            .option("nullValue", "\\N")
+            .options(**CSV_TEXT, multiLine="true")
             .csv(path)
         )
     df = spark.read.format(fmt).load(path)

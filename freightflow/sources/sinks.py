@@ -17,14 +17,14 @@ def write_csv(
     """Write ``df`` as headerless CSV to the folder ``path``.
 
     By default the folder must not exist yet, so an earlier report is never
-    overwritten.  With ``single_file`` the output is one part file; ordering
-    is done as a distributed range sort and only the final write runs in a
-    single task, so use it for report-sized outputs.  Fact-sized outputs
+    overwritten.  With ``single_file`` the output is one part file, sorted and
+    written in a single task while everything before it stays parallel, so use it for report-sized outputs.  Fact-sized outputs
     should pass ``single_file=False`` and get one part file per partition
     (each sorted within itself when ``order_by`` is given).
     """
     if single_file:
-        out = df.orderBy(*order_by).coalesce(1) if order_by else df.coalesce(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
     else:
         out = df.sortWithinPartitions(*order_by) if order_by else df
     (
@@ -33,5 +33,6 @@ def write_csv(
         # Keep text byte for byte: the CSV writer trims white space by default.
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(path)
     )

@@ -56,7 +56,7 @@ def read_waybill_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         # Empty and missing fields read as the batch reader reads them.
-        return reader.option("header", "false").option("nullValue", "\\N").csv(source)
+        return reader.option("header", "false").options(**readers.CSV_TEXT, multiLine="true").csv(source)
     return reader.format(fmt).load(source)
 
 
@@ -105,7 +105,7 @@ def current_totals(log: DataFrame, key: str = "origin_station") -> DataFrame:
     """
     values = [c for c in log.columns if c not in (key, "batch", "attempt")]
     latest = log.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_latest")
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch").cast("long")).alias("_latest")
     )
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
@@ -137,7 +137,9 @@ def read_station_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     try:
         log = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], _TOTALS_SCHEMA)
     return current_totals(log)
 

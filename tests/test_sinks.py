@@ -39,7 +39,7 @@ def test_dirty_text_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(rows, schema)
     target = os.path.join(scratch_dir, "text")
     write_csv(df, target)
-    back = spark.read.schema(schema).option("multiLine", "true").option("nullValue", "\\N").csv(target)
+    back = readers.read_positional(spark, target, df.schema, fmt="csv")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
