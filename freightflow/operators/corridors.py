@@ -53,6 +53,24 @@ def viable_corridors(corridors: DataFrame, threshold: float = 300_000) -> DataFr
     return corridors.filter(F.col("tons") > threshold)
 
 
+def corridor_members(light: DataFrame, groups: DataFrame, corridors: DataFrame) -> DataFrame:
+    """The lanes of each of ``corridors`` with their tons and share of the corridor's tons.
+
+    A lane weighs as often as it counts in the corridor's total.
+    """
+    totals = bounded_broadcast(
+        corridors.select("origin_center", "dest_center", F.col("tons").alias("corridor_tons"))
+    )
+    return (
+        expand_lanes(light, groups)
+        .join(totals, ["origin_center", "dest_center"])
+        .groupBy("origin_center", "dest_center", "origin_city", "dest_city")
+        .agg(F.sum("tons").alias("tons"), F.first("corridor_tons").alias("corridor_tons"))
+        .withColumn("share", F.col("tons") / F.col("corridor_tons"))
+        .drop("corridor_tons")
+    )
+
+
 def expansion_count(light: DataFrame, groups: DataFrame) -> DataFrame:
     """Row count of ``expand_lanes`` without building it: sum of (origin groups × dest groups)."""
     memberships = bounded_broadcast(groups.groupBy("city").agg(F.count(F.lit(1)).alias("g")))

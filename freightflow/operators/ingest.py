@@ -51,3 +51,32 @@ def measure_rejects(waybills: DataFrame) -> DataFrame:
         .filter(F.col("rejected"))
         .select("id", "measure", "raw_text")
     )
+
+
+def measure_outliers(
+    waybills: DataFrame,
+    tons_per_wagon: float = 200,
+    revenue_per_wagon: float = 100_000,
+    longest_train: int = 100,
+) -> DataFrame:
+    """One row per tons or revenue value that is implausible for the line's wagons.
+
+    A value counts without its sign and may be as large as the limit per
+    wagon times the wagons; a line without readable wagons is taken as the
+    longest train.  One pass over the raw rows; no shuffle.
+    """
+    wagons = parse_wagons("wagons")
+    train = F.when(wagons >= 1, wagons).otherwise(longest_train)
+    values = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("measure"),
+                F.col(name).alias("raw_text"),
+                parse_decimal(name).alias("value"),
+                wagons.alias("wagons"),
+                (train * F.lit(float(limit))).alias("plausible_max"),
+            )
+            for name, limit in (("tons", tons_per_wagon), ("revenue", revenue_per_wagon))
+        ]
+    )
+    return waybills.select("id", F.inline(values)).filter(F.abs("value") > F.col("plausible_max"))

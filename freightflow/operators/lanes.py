@@ -100,6 +100,15 @@ def dated_lane_totals(flows: DataFrame) -> DataFrame:
     )
 
 
+def monthly_lane_totals(flows: DataFrame) -> DataFrame:
+    """Flows and tons per (month, origin_city, dest_city); unreadable dates form a NULL month."""
+    return (
+        flows.withColumn("month", F.trunc(parse_work_day("work_date"), "month"))
+        .groupBy("month", "origin_city", "dest_city")
+        .agg(F.count(F.lit(1)).alias("flows"), F.sum("tons").alias("tons"))
+    )
+
+
 def city_points(dim: DataFrame) -> DataFrame:
     """Distinct (city, lng, lat) of the station dimension, NULL coordinates included."""
     return dim.select("city", "lng", "lat").distinct()

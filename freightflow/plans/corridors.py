@@ -41,6 +41,11 @@ CITY_NEIGHBOUR_GROUPS_SQL = CITY_GROUPS_SQL
 CORRIDOR_LANE_EXPANSION_SQL = _EXPANSION_SQL
 CORRIDOR_POOLING_SQL = _POOLING_SQL
 VIABLE_CORRIDORS_SQL = f"SELECT * FROM ({_POOLING_SQL}) WHERE tons > 300000"
+CORRIDOR_MEMBERS_SQL = (
+    "SELECT e.origin_center, e.dest_center, e.origin_city, e.dest_city, sum(e.tons) AS tons, "
+    f"sum(e.tons) / any_value(v.tons) AS share FROM ({_EXPANSION_SQL}) e "
+    f"JOIN ({VIABLE_CORRIDORS_SQL}) v USING (origin_center, dest_center) GROUP BY ALL"
+)
 CORRIDOR_STAGE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{stage}' AS stage, count(*) AS n FROM ({sql})"
     for stage, sql in (
@@ -203,3 +208,14 @@ def corridor_lane_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every stage of the corridor job: stage, n."""
     return _job(FreightTables.of(spark, data_dir)).stage_counts()
+
+
+def corridor_members(
+    spark: SparkSession, data_dir: str, threshold: float = TONNAGE_THRESHOLD
+) -> DataFrame:
+    """The lanes that carry each viable corridor, with their share of its tons."""
+    job = _job(FreightTables.of(spark, data_dir), threshold=threshold)
+    # The lanes give the totals and the members: read the waybills once for both.
+    light = materialize(job.light)
+    viable = ops.viable_corridors(ops.corridor_totals(light, job.groups), threshold)
+    return ops.corridor_members(light, job.groups, viable)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightflow.operators.curation import assigned_stations
 from freightflow.operators.geocode import gazetteer_stations as _gazetteer_stations
 from freightflow.functions.parsing import BLANK_PATTERN
 from freightflow.operators.ingest import cast_measures, measure_rejects
+from freightflow.operators.ingest import measure_outliers as _measure_outliers
 from freightflow.plans.tables import (
     TYPED_COMPACT_SQL,
     TYPED_WAYBILLS_SQL,
@@ -26,6 +28,14 @@ MEASURE_PARSE_REJECTS_SQL = " UNION ALL ".join(
     f"AND ({parse(m)}) IS NULL"
     for m, parse in (("wagons", wagons_sql), ("tons", decimal_sql), ("revenue", decimal_sql))
 )
+MEASURE_OUTLIERS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS export, id, '{m}' AS measure, {m} AS raw_text, {decimal_sql(m)} AS value, "
+    f"{wagons_sql('wagons')} AS wagons, "
+    f"{limit}::DOUBLE * CASE WHEN {wagons_sql('wagons')} >= 1 THEN {wagons_sql('wagons')} ELSE 100 END "
+    f"AS plausible_max FROM {table} WHERE abs(value) > plausible_max"
+    for table in ("waybills", "waybills_compact")
+    for m, limit in (("tons", 200), ("revenue", 100_000))
+)
 GAZETTEER_STATIONS_SQL = (
     f"SELECT {gazetteer_key_sql('station')} AS station, city, lng, lat FROM gazetteer"
 )
@@ -67,6 +77,20 @@ def measure_parse_rejects(
     return rejects
 
 
+def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both exports whose tons or revenue are implausible for their wagons.
+
+    One mistyped line can outweigh a whole city's traffic.  The lines are only
+    reported; every other report still counts them.
+    """
+    t = FreightTables.of(spark, data_dir)
+    exports = {"waybills": t.waybills(), "waybills_compact": t.waybills_compact()}
+    first, second = (
+        _measure_outliers(rows).select(F.lit(name).alias("export"), "*") for name, rows in exports.items()
+    )
+    return first.unionByName(second)
+
+
 def gazetteer_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gazetteer as (station, city, lng, lat), one final 站 or quote stripped from names."""
     return _gazetteer_stations(FreightTables.of(spark, data_dir).gazetteer())

@@ -88,6 +88,10 @@ DATED_LANE_TOTALS_SQL = (
     f"SELECT {_work_day_sql('work_date')} AS work_day, origin_city, dest_city, count(*) AS flows, "
     f"sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
 )
+LANE_MONTHLY_TOTALS_SQL = (
+    f"SELECT date_trunc('month', {_work_day_sql('work_date')})::DATE AS month, origin_city, dest_city, "
+    f"count(*) AS flows, sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
+)
 CITY_POINTS_SQL = _CITY_POINTS_SQL
 LANES_WITH_ORIGIN_COORDS_SQL = _LANES_WITH_ORIGIN_COORDS_SQL
 LANE_FEATURE_VECTORS_SQL = (
@@ -200,6 +204,11 @@ def dated_lane_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dated_lane_totals(flows(FreightTables.of(spark, data_dir)))
 
 
+def lane_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows and tons per calendar month and lane, which shows seasonal lanes."""
+    return ops.monthly_lane_totals(flows(FreightTables.of(spark, data_dir)))
+
+
 def city_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (city, lng, lat) of the station dimension."""
     return ops.city_points(FreightTables.of(spark, data_dir).station_dim())

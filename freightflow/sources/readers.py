@@ -55,7 +55,11 @@ def read_positional(
             .options(**CSV_TEXT, multiLine="true")
             .csv(path)
         )
-    df = spark.read.format(fmt).load(path)
+    return by_position(spark.read.format(fmt).load(path), schema, path)
+
+
+def by_position(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """The leading columns of ``df`` (read from ``path``) under the names and types of ``schema``."""
     if len(df.columns) < len(schema.fields):
         raise ValueError(
             f"{path} has {len(df.columns)} columns; the layout needs {len(schema.fields)}"

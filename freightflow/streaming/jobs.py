@@ -42,22 +42,34 @@ WAYBILL_STREAM_STATION_TOTALS_SQL = (
 
 _TOTALS_SCHEMA = "origin_station string, wagons bigint, tons double, revenue double"
 
+# How Spark names the errors of a folder that is missing or holds no files.
+_NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def read_waybill_stream(
-    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int = 100
 ) -> DataFrame:
     """The 14-column waybill export as a stream of the files arriving at ``source``.
 
-    ``source`` is a folder or a glob.  The layout is given explicitly, so no
-    file is sampled for a schema.
+    ``source`` is a folder or a glob.  Columns are taken by position, as the
+    batch reader takes them.  For formats that carry names, the files present
+    at the start tell how the columns are called; before the first file
+    arrives they are taken to bear the layout's names.  A backlog is read in
+    micro-batches of ``max_files_per_trigger`` files, so a failure repeats
+    one of them and not all.
     """
-    reader = spark.readStream.schema(layouts.WAYBILLS_RAW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         # Empty and missing fields read as the batch reader reads them.
-        return reader.option("header", "false").options(**readers.CSV_TEXT, multiLine="true").csv(source)
-    return reader.format(fmt).load(source)
+        reader = reader.schema(layouts.WAYBILLS_RAW).option("header", "false")
+        return reader.options(**readers.CSV_TEXT, multiLine="true").csv(source)
+    try:
+        present = spark.read.format(fmt).load(source).schema
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_FILES:
+            raise
+        present = layouts.WAYBILLS_RAW
+    return readers.by_position(reader.schema(present).format(fmt).load(source), layouts.WAYBILLS_RAW, source)
 
 
 def stream_geocoded_flows(
@@ -138,7 +150,7 @@ def read_station_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         log = spark.read.parquet(table_dir)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() not in _NO_FILES:
             raise
         return spark.createDataFrame([], _TOTALS_SCHEMA)
     return current_totals(log)

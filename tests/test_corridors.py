@@ -97,3 +97,14 @@ def test_corridors_from_handed_over_flows(spark):
     assert got.keys() == direct.keys()
     assert all(abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)) for k, v in direct.items())
     assert all(r.tons > 30_000 for r in viable.collect())
+
+
+def test_members_carry_their_corridor(spark):
+    folder = data_dir("sf0.001")
+    totals = {(r.origin_center, r.dest_center): r.tons for r in corridors.viable_corridors(spark, folder, threshold=30_000).collect()}
+    tons, shares = dict.fromkeys(totals, 0.0), dict.fromkeys(totals, 0.0)
+    for r in corridors.corridor_members(spark, folder, threshold=30_000).collect():
+        tons[r.origin_center, r.dest_center] += r.tons
+        shares[r.origin_center, r.dest_center] += r.share
+    assert totals
+    assert all(abs(tons[k] - totals[k]) < 1e-6 * totals[k] and abs(shares[k] - 1) < 1e-9 for k in totals)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from freightflow.functions.parsing import is_blank, parse_decimal, parse_wagons, parse_work_day
+from freightflow.operators.ingest import measure_outliers
 
 WAGONS = [
     ("3", 3),
@@ -78,3 +79,13 @@ def test_work_day_layouts(spark):
     rows = _one_column(spark, texts).select(parse_work_day("s").alias("d")).collect()
     march7 = dt.date(2016, 3, 7)
     assert [r.d for r in rows] == [march7] * 5 + [None, None, None, None]
+
+
+def test_outliers_are_above_the_limit_for_their_wagons(spark):
+    lines = [("at", "2", "400", "200000"), ("above", "2", "-400.5", "200001"), ("none", None, "20000", "x"), ("zero", "0", "20001", None)]
+    rows = measure_outliers(spark.createDataFrame(lines, "id string, wagons string, tons string, revenue string"))
+    assert sorted((r.id, r.measure, r.raw_text, r.value, r.wagons, r.plausible_max) for r in rows.collect()) == [
+        ("above", "revenue", "200001", 200001.0, 2, 200000.0),
+        ("above", "tons", "-400.5", -400.5, 2, 400.0),
+        ("zero", "tons", "20001", 20001.0, 0, 20000.0),
+    ]

@@ -99,3 +99,14 @@ def test_csv_stream_reads_like_the_batch_reader(spark, scratch_dir):
     ).awaitTermination()
     batch = readers.read_waybills(spark, inbox, fmt="csv")
     assert sorted(spark.read.parquet(out).collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_stream_takes_parquet_columns_by_position(spark, scratch_dir):
+    waybills = spark.read.parquet(readers.table_path(data_dir("odd"), "waybills"))
+    inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "raw", "ckpt"))
+    waybills.toDF(*[f"field {i}" for i in range(len(waybills.columns))]).repartition(3).write.parquet(inbox)
+    stream = jobs.read_waybill_stream(spark, inbox, max_files_per_trigger=1)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    assert sorted(spark.read.parquet(out).collect(), key=str) == sorted(waybills.collect(), key=str)
