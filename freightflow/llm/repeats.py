@@ -184,21 +184,24 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
             left, right = table["left"].to_pylist(), table["right"].to_pylist()
-            found: list[tuple[int, int, int]] = []
+            # All repeats of a context hold its anchor, so together they are one stretch.
+            farthest_back, farthest_reach = [0] * len(left), [0] * len(left)
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                repeats = maximal_repeats(left[start:end], right[start:end], length)
-                found += {(start + i, back, reach) for back, reach, own in repeats for i in own}
-            if found:
-                rows, back, reach = np.array(found).T
-                place = table["place"].to_numpy()[rows]
-                single = table["single"].to_numpy()[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(x[single])
-                        for x in (table["doc_id"].to_numpy()[rows], place - back, place + reach)
-                    ],
-                    ["doc_id", "start", "end"],
-                )
+                for back, reach, own in maximal_repeats(left[start:end], right[start:end], length):
+                    for i in own:
+                        farthest_back[start + i] = max(farthest_back[start + i], back)
+                        farthest_reach[start + i] = max(farthest_reach[start + i], reach)
+            reach = np.array(farthest_reach)
+            rows = np.flatnonzero(table["single"].to_numpy() & (reach > 0))
+            place = table["place"].to_numpy()[rows]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(table["doc_id"].to_numpy()[rows]),
+                    pa.array(place - np.array(farthest_back)[rows]),
+                    pa.array(place + reach[rows]),
+                ],
+                ["doc_id", "start", "end"],
+            )
 
     texts = by_document.join(docs, "doc_id").mapInArrow(cut_contexts, parts + ", left binary, right binary")
     partly = gather_groups(texts).mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
