@@ -119,6 +119,11 @@ def near_duplicates(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
+            widths = table["embedding"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+            names = np.empty((table.num_rows, tables, 1 + hashes), np.int64)
+            for width in np.unique(widths):
+                same = widths == width
+                names[same] = buckets(_scaled(table["embedding"].filter(pa.array(same))), tables, hashes)
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 own = table.slice(start, end - start)
                 vectors = _scaled(own["embedding"])
@@ -129,7 +134,7 @@ def near_duplicates(
                     continue
                 node, copies, block = (np.asarray(own[k]) for k in ("node", "copies", "block"))
                 i, j = np.nonzero(linked)
-                once = _first_shared(buckets(vectors, tables, hashes), i, j) == own["key"][0].as_py()
+                once = _first_shared(names[start:end], i, j) == own["key"][0].as_py()
                 once &= (block[i] != block[j]) | (own["low"][0].as_py() == own["high"][0].as_py())
                 links = np.bincount(i[once], copies[j[once]], len(node)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
