@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -196,6 +197,33 @@ def test_license_names_and_notices(spark):
     assert "mit" in {b.label for b in rows[4].blocks}
 
 
+def test_license_texts_and_similar_notices(spark):
+    def whole(name):
+        return (resources.files("freightflow.llm") / "license_texts" / f"{name}.txt").read_text()
+
+    # Made up around real licence texts, which stand without a name or among other words.
+    cases = [
+        ("some code " * 300 + whole("mit") + " more code" * 300, {"mit"}),
+        ("Copyright 2020 A. Nobody\n" + whole("isc"), {"isc"}),
+        ("Licensed under the Mozilla Public License, Version 2.0", {"mpl"}),
+        ("Released under the Apache License", {"apache"}),
+        ("Licensed under CC BY 4.0.", {"cc-by"}),
+        ("This program is under the terms of nothing at all.", set()),
+        *((whole(name), set(labels)) for name, labels in licenses.TEXTS.items() if name.startswith(("bsd", "zlib", "unl"))),
+        (whole("gpl-3"), {"gpl"}),
+        (whole("apache-2.0"), {"apache"}),
+        (whole("mpl-2.0"), {"mpl"}),
+        (whole("cc-by-sa-4.0"), {"cc-by-sa"}),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for row in licenses.scan_licenses(docs).collect():
+        found = {b.label for b in row.blocks}
+        expected = cases[row.doc_id][1]
+        if cases[row.doc_id][0] == "Released under the Apache License":
+            found |= {n.label for n in row.names}
+        assert found == expected, cases[row.doc_id][0][:60]
+
+
 def test_toxicity_chain_on_unseen_documents(spark):
     # Made up: every third document holds one of a few marked words.
     rng = random.Random(8)
