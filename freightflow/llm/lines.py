@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from freightflow.llm.bpe import in_slices
 from freightflow.llm.groups import comparable_groups, gather_groups, whole_groups
+from freightflow.llm.rows import by_row, with_own_ids
 from freightflow.session import materialize
 
 #: Shorter lines must be equal: one edit would change too much of them.
@@ -94,7 +95,8 @@ def near_earlier(lines: list[str]) -> list[int]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line`` (from 0) of every line that repeats an earlier one.
 
-    Earlier means a smaller ``doc_id``, or an earlier line of the document.
+    Earlier means a smaller ``doc_id``, or an earlier line of the document.  Ids
+    must not repeat; ``with_own_ids`` gives such ids to any table.
     Lines of white space alone never count.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -179,19 +181,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``; ``n_lines`` of the whole text; ``removed``, the numbers
     of the lines taken out, in order; and ``text``, the others.  A null text
-    stays null.  Ids must not repeat; rows without one are left out, and so are
-    other columns.
+    stays null.  Rows that share an id are documents of their own, in the order
+    of the table, and those without one come last; other columns are left out.
     """
-    repeated = repeated_lines(docs).groupBy("doc_id").agg(
+    docs = with_own_ids(docs.select("doc_id", "text"))
+    repeated = repeated_lines(by_row(docs)).groupBy(F.col("doc_id").alias("row")).agg(
         F.array_sort(F.collect_set("line")).alias("removed")
     )
     lines = F.split("text", "\n")
     numbered = F.arrays_zip(lines.alias("text"), F.sequence(F.lit(0), F.size(lines) - 1).cast("array<bigint>").alias("line"))
     kept = F.filter(numbered, lambda x: ~F.array_contains(F.col("removed"), x["line"]))
     return (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", "text")
-        .join(repeated, "doc_id", "left")
+        docs.join(repeated, "row", "left")
         .select(
             "doc_id",
             F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from freightflow.llm import bpe, chat, embeddings, licenses, lines, merkle, packing, repeats, simhash, toxicity
 
 # Made up: odd texts with nulls, repeats, control strings and unusual characters.
@@ -180,6 +181,36 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, together):
         assert got[i].removed == expected
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    # Made up: a repeated row, two texts under one id, and rows without an id.
+    rows = [(7, "one\ntwo"), (7, "one\ntwo"), (8, None), (8, "three\nfour\none"), (None, "five\ntwo"), (None, "six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in lines.remove_repeated_lines(docs).collect())
+    assert got == Counter([(7, "one\ntwo"), (7, ""), (8, None), (8, "three\nfour"), (None, "five"), (None, "six")])
+
+
+def _cleaned(spark, folder, rows):
+    """Ids and texts that the cleaning stages leave of ``rows``."""
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, folder).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
+    assert docs.columns == ["doc_id", "text"]
+    return Counter((r.doc_id, r.text) for r in docs.collect() if r.text)
+
+
+def _made_up_texts(n):
+    rng = random.Random(6)
+    return [" ".join(str(rng.randint(0, 9999)) for _ in range(90)) for _ in range(n)]
+
+
+def test_cleaning_keeps_one_of_repeated_rows_and_all_texts_of_an_id(spark, scratch_dir):
+    a, b, c = _made_up_texts(3)
+    assert _cleaned(spark, scratch_dir, [(1, a), (1, a), (2, b), (2, c)]) == Counter([(1, a), (2, b), (2, c)])
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
