@@ -211,6 +211,12 @@ def test_cleaning_keeps_one_of_repeated_rows_and_all_texts_of_an_id(spark, scrat
     assert _cleaned(spark, scratch_dir, [(1, a), (1, a), (2, b), (2, c)]) == Counter([(1, a), (2, b), (2, c)])
 
 
+def test_cleaning_keeps_documents_without_an_id(spark, scratch_dir):
+    a, b, c = _made_up_texts(3)
+    rows = [(1, a), (None, b), (None, c), (None, a)]
+    assert _cleaned(spark, scratch_dir, rows) == Counter([(1, a), (None, b), (None, c)])
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
