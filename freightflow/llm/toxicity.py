@@ -60,10 +60,13 @@ def telling_features(labelled: DataFrame, categories: list[str], size: int) -> l
 
 
 class ToxicityChain:
-    """Fitted models by category, in the order of the chain."""
+    """Fitted models by category, in the order of the chain.
+
+    A category whose labels taught nothing has no model and always scores 0.
+    """
 
     def __init__(
-        self, categories: list[str], vocabulary: list[str], models: list[tuple[str, LogisticRegressionModel]]
+        self, categories: list[str], vocabulary: list[str], models: list[tuple[str, LogisticRegressionModel | None]]
     ) -> None:
         self.categories = categories
         self.vocabulary = vocabulary
@@ -72,7 +75,9 @@ class ToxicityChain:
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a probability per category for every whole document.
 
-        A null or empty text is scored like one without telling words.
+        A null or empty text is scored like one without telling words.  Repeated
+        rows and rows without an id are scored like any others, and an empty
+        table gives an empty result.
         """
         if not self.models:
             return docs.select("doc_id", *(F.lit(0.0).alias(c) for c in self.categories))
@@ -95,7 +100,9 @@ def _with_earlier(rows: DataFrame, earlier: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=["words", *earlier], outputCol="input").transform(rows)
 
 
-def _scored(rows: DataFrame, model: LogisticRegressionModel, category: str) -> DataFrame:
+def _scored(rows: DataFrame, model: LogisticRegressionModel | None, category: str) -> DataFrame:
+    if model is None:
+        return rows.drop("input", "weight").withColumn(category, F.lit(0.0))
     scored = model.transform(rows)
     kept = [c for c in rows.columns if c not in ("input", "weight")]
     return scored.select(*kept, vector_to_array("probability")[1].alias(category))
@@ -115,8 +122,9 @@ def fit_chain(
     ``labels`` has ``doc_id`` and a 0/1 column per category.  At most about
     ``max_rows`` labelled documents are used, chosen by a hash of their id; the
     bound keeps training the same size whatever the corpus.  Rows with a null
-    label are left out.  A model that has seen one kind only predicts that kind,
-    and without labelled documents every probability is 0.
+    label are left out.  Nothing is held against a document without evidence:
+    the probability of a category is 0 if its labels are all of one kind, and
+    every probability is 0 if no word tells the labelled documents apart.
     """
     labels = labels.select("doc_id", *categories).dropna()
     total = labels.count()
@@ -127,9 +135,9 @@ def fit_chain(
         .join(labels, "doc_id")
         .select("doc_id", word_features(F.col("text")).alias("features"), *categories)
     )
-    if labelled.isEmpty():
+    vocabulary = telling_features(labelled, categories, vocabulary_size) if not labelled.isEmpty() else []
+    if not vocabulary:
         return ToxicityChain(categories, [], [])
-    vocabulary = telling_features(labelled, categories, vocabulary_size) or ["-"]
     fold = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(folds))
     rows = materialize(
         _vectors(labelled, vocabulary)
@@ -137,7 +145,7 @@ def fit_chain(
         .withColumn("fold", fold)
         .coalesce(4)
     )
-    models: list[tuple[str, LogisticRegressionModel]] = []
+    models: list[tuple[str, LogisticRegressionModel | None]] = []
     for i, category in enumerate(categories):
         learner = LogisticRegression(
             featuresCol="input",
@@ -148,10 +156,12 @@ def fit_chain(
             standardization=False,
         )
         share = rows.agg(F.avg(f"is_{category}")).first()[0]
+        if share in (0, 1):
+            models.append((category, None))
+            rows = rows.withColumn(category, F.lit(0.0))
+            continue
         # Both kinds weigh the same, however rare one of them is.
-        weight = F.when(F.col(f"is_{category}") == 1, 0.5 / max(share, 1e-9)).otherwise(
-            0.5 / max(1 - share, 1e-9)
-        )
+        weight = F.when(F.col(f"is_{category}") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
         inputs = _with_earlier(rows, [c for c, _ in models]).withColumn("weight", weight)
         models.append((category, learner.fit(inputs)))
         if i + 1 < len(categories):
