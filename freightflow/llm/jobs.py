@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm import bpe, embeddings, licenses, lines, packing, repeats, simhash, toxicity
+from freightflow.llm import bpe, embeddings, infill, licenses, lines, packing, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,3 +117,17 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
         F.size("removed").cast("long").alias("n_removed"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle example of every document, and the text read back from it."""
+    examples = infill.infill_examples(table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
