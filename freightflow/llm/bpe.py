@@ -53,7 +53,7 @@ SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
@@ -74,7 +74,7 @@ class WordBpe:
         self._special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, self._special)) + ")"
         )
-        self._byte_of = _byte_characters()
+        self._byte_of = byte_characters()
         self._inner = np.zeros(256, np.int32)
         self._last = np.zeros(256, np.int32)
         for character, byte in self._byte_of.items():

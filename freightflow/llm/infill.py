@@ -54,16 +54,18 @@ def _level(bits: Column, size: Column, block: Column) -> Column:
             lambda i: F.substring(b, i * block + 1, block),
         ),
     )
-    return _let(
-        blocks,
-        lambda parts: F.struct(
-            parts.alias("blocks"),
-            F.aggregate(
-                parts, F.array(F.lit(0)), lambda sums, part: F.concat(sums, F.array(sums[F.size(sums) - 1] + _ones(part)))
-            ).alias("before"),
-            (size - _ones(bits)).alias("zeros"),
-        ),
-    )
+    def with_ranks(parts: Column) -> Column:
+        sums = F.aggregate(
+            parts, F.array(F.lit(0)), lambda sums, part: F.concat(sums, F.array(sums[F.size(sums) - 1] + _ones(part)))
+        )
+        return _let(
+            sums,
+            lambda sums: F.struct(
+                parts.alias("blocks"), sums.alias("before"), (size - sums[F.size(sums) - 1]).alias("zeros")
+            ),
+        )
+
+    return _let(blocks, with_ranks)
 
 
 def wavelet_matrix(classes: Column) -> Column:
@@ -77,7 +79,8 @@ def wavelet_matrix(classes: Column) -> Column:
     def build(classes: Column) -> Column:
         size = F.length(classes)
         block = F.greatest(F.lit(64), F.ceil(F.sqrt(size))).cast("int")
-        lower = F.concat(F.replace(classes, F.lit("2"), F.lit("")), F.regexp_replace(F.translate(classes, "01", ""), "2", "0"))
+        # All classes with an upper bit of 1 have a lower bit of 0.
+        lower = F.rpad(F.replace(classes, F.lit(str(LATER)), F.lit("")), size, F.lit("0"))
         return F.struct(
             size.alias("size"),
             block.alias("block"),

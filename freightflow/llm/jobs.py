@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm import bpe, embeddings, infill, licenses, lines, packing, repeats, simhash, toxicity
+from freightflow.llm import alignment, bpe, embeddings, infill, licenses, lines, packing, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +131,13 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infill.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    documents = table(spark, data_dir, "documents")
+    # Texts without tokens keep an empty string.
+    found = alignment.align_documents(
+        documents, groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256))
+    )
+    return found.withColumnRenamed("groups", "groups_sha256")
