@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm import alignment, bpe, embeddings, infill, licenses, lines, packing, repeats, simhash, toxicity
+from freightflow.llm import alignment, bpe, embeddings, infill, licenses, lines, packing, repeats, simhash, toxicity, webtext
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,3 +141,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         documents, groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256))
     )
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = webtext.extract_texts(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
