@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +31,10 @@ from pyspark.sql import functions as F
 from freightflow.llm.bpe import byte_characters, vocabulary_file
 from freightflow.session import new_run_dir
 
-#: Characters of text that share a table of pairs, roughly.
-BLOCK = 8_000_000
+#: Bytes of text that share a table of pairs, roughly.
+BLOCK = 4_000_000
+#: Bytes of text that are tokenised at once, roughly.
+TOGETHER = 400_000
 #: Parts that the documents of one text are spread over when its measures join them.
 SALTS = 64
 #: Ids of the second tokenizer are below this.
@@ -142,9 +145,9 @@ def align(texts: list[str], a: _Tokens, b: _Tokens) -> _Aligned:
     )
 
 
-def _blocks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``size`` characters of text."""
-    sizes = np.cumsum([len(text) for text in batch["text"].to_pylist()])
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes of text."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
     ends = np.searchsorted(sizes, np.arange(size, sizes[-1], size), "right")
     edges = sorted({0, *ends.tolist(), batch.num_rows})
     for start, end in zip(edges, edges[1:], strict=False):
@@ -176,20 +179,27 @@ def _aligned_texts(distinct: DataFrame, byte_level: str | None, pieces: str | No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level_tokens(vocabulary.value), piece_tokens(model.value)
         for batch in batches:
-            for block in _blocks(batch, size) if batch.num_rows else ():
-                found = align(block["text"].to_pylist(), a, b)
-                copies = np.repeat(block["copies"].to_numpy(), found.n_links)
-                pairs, numbers = np.unique(found.linked_a * _IDS + found.linked_b, return_inverse=True)
-                times = np.bincount(numbers, copies, len(pairs)).astype(np.int64)
+            for block in _slices(batch, size) if batch.num_rows else ():
+                # Token lists take far more room than texts, so only links are kept from slice to slice.
+                measures: dict[str, list[pa.Array]] = {c: [] for c in ("n_a", "n_b", "n_groups", "n_links", "groups")}
+                linked = []
+                for part in _slices(block, TOGETHER):
+                    found = align(part["text"].to_pylist(), a, b)
+                    linked.append(found.linked_a * _IDS + found.linked_b)
+                    for name, arrays in measures.items():
+                        arrays.append(pa.array(getattr(found, name)))
+                table = {"key": block["key"], "salts": block["salts"]}
+                table |= {name: pa.concat_arrays(arrays) for name, arrays in measures.items()}
+                n_links = table["n_links"].to_numpy()
+                pairs, numbers = np.unique(np.concatenate(linked), return_inverse=True)
+                times = np.bincount(numbers, np.repeat(block["copies"].to_numpy(), n_links), len(pairs)).astype(np.int64)
                 order = np.argsort(-times, kind="stable")
                 place = np.empty(len(pairs), np.int64)
                 place[order] = np.arange(len(pairs))
-                ends = np.cumsum(found.n_links)[:-1]
+                ends = np.cumsum(n_links)[:-1]
                 n = block.num_rows
                 # The first text of a block names it.
                 name = pa.array([block["key"][0].as_py().hex()] * (n + 1))
-                table = {"key": block["key"], "salts": block["salts"]}
-                table |= {c: pa.array(getattr(found, c)) for c in ("n_a", "n_b", "n_groups", "n_links", "groups")}
                 table["links"] = pa.array([_packed(part) for part in np.split(place[numbers], ends)], pa.binary())
                 columns = [pa.concat_arrays([column, pa.nulls(1, column.type)]) for column in table.values()]
                 lists = [
@@ -276,7 +286,7 @@ def align_documents(
     any of their B id; ``count_sum``, the corpus-wide counts of all links; and
     ``groups``, the ids as ``a1,a2|b1;a3|b2,b3``.  These take more room than
     the texts, so ``groups`` may give an expression to keep in their place.
-    Texts of about ``block`` characters together share a table of pairs.
+    Texts of about ``block`` bytes together share a table of pairs.
 
     A null or empty text, and one that a tokenizer does not spell exactly, has
     no tokens: zeros and an empty string.  Repeated rows count each time, rows
