@@ -21,6 +21,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -114,8 +115,9 @@ def align(texts: list[str], a: _Tokens, b: _Tokens) -> _Aligned:
     flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
     # Positions run on from text to text, so both tokenizers cut at the end of each text.
     end_a, end_b = np.cumsum(a.lengths[flat_a]), np.cumsum(b.lengths[flat_b])
-    shared = np.intersect1d(end_a, end_b, assume_unique=True)
-    cuts = np.union1d(end_a, end_b)
+    both = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+    repeated = np.diff(both, prepend=0) == 0
+    shared, cuts = both[repeated], both[~repeated]
     text_ends = np.concatenate([[0], end_a])[np.cumsum(n_a)]
 
     def per_text(positions: np.ndarray) -> np.ndarray:
@@ -191,7 +193,7 @@ def _aligned_texts(distinct: DataFrame, byte_level: str | None, pieces: str | No
                 table = {"key": block["key"], "salts": block["salts"]}
                 table |= {name: pa.concat_arrays(arrays) for name, arrays in measures.items()}
                 n_links = table["n_links"].to_numpy()
-                pairs, numbers = np.unique(np.concatenate(linked), return_inverse=True)
+                numbers, pairs = pd.factorize(np.concatenate(linked))
                 times = np.bincount(numbers, np.repeat(block["copies"].to_numpy(), n_links), len(pairs)).astype(np.int64)
                 order = np.argsort(-times, kind="stable")
                 place = np.empty(len(pairs), np.int64)
