@@ -191,6 +191,11 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
     commodity, commodity_code, origin_city, origin_lng, origin_lat,
     dest_city, dest_lng, dest_lat, is_turnkey, wagons, tons, work_date.
     """
+    return project_flows(placed_waybills(typed_waybills, dim), with_date="work_date" in typed_waybills.columns)
+
+
+def placed_waybills(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
+    """The rows of ``geocode_both_ends`` with every column of the waybills, shipper and revenue included."""
     stations = dim.select("station", "city", "lng", "lat")
     origin = stations.select(
         F.col("station").alias("o_station"),
@@ -213,7 +218,7 @@ def geocode_both_ends(typed_waybills: DataFrame, dim: DataFrame) -> DataFrame:
         ["d_station"],
         small=small,
     )
-    return project_flows(placed, with_date="work_date" in w.columns)
+    return placed.drop("o_station", "d_station")
 
 
 # The flows layout: goods, both placed ends, the flag and the two measures

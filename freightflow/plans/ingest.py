@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from freightflow.operators.curation import assigned_stations
 from freightflow.operators.geocode import gazetteer_stations as _gazetteer_stations
 from freightflow.functions.parsing import BLANK_PATTERN
-from freightflow.operators.ingest import cast_measures, measure_rejects
+from freightflow.operators.ingest import (
+    agreed_lines,
+    cast_measures,
+    clean_fields,
+    line_counts,
+    lines_by_id,
+    measure_rejects,
+)
 from freightflow.operators.ingest import measure_outliers as _measure_outliers
+from freightflow.operators.joins import lookup_join
 from freightflow.plans.tables import (
     TYPED_COMPACT_SQL,
     TYPED_WAYBILLS_SQL,
@@ -17,7 +25,9 @@ from freightflow.plans.tables import (
     decimal_sql,
     gazetteer_key_sql,
     wagons_sql,
+    work_day_sql,
 )
+from freightflow.session import materialize
 
 # DuckDB statements of the same results.
 WAYBILL_INGEST_SQL = TYPED_WAYBILLS_SQL
@@ -41,6 +51,42 @@ GAZETTEER_STATIONS_SQL = (
 )
 REVIEWED_STATION_CITIES_SQL = "SELECT station, city FROM station_review WHERE city IS NOT NULL"
 SUPPLEMENTARY_CITY_COORDS_SQL = "SELECT city, lng, lat FROM extra_coords"
+# Texts without white space at their ends; chr(39) is the stray quote of station names.
+_EDGES = "' ' || chr(9) || chr(10) || chr(13)"
+
+
+def _tidy_sql(col: str) -> str:
+    text = f"trim({col}, {_EDGES})"
+    if col.endswith("_station"):
+        text = f"rtrim({text}, {_EDGES} || chr(39) || ',')"
+    elif col.endswith("_bureau"):
+        text = f"regexp_replace({text}, '铁路局$', '局')"
+    elif col == "is_turnkey":
+        text = f"upper({text})"
+    return f"nullif({text}, '') AS {col}"
+
+
+_CLEANED_SQL = (
+    f"SELECT id, {_tidy_sql('ticket_no')}, {work_day_sql('day_text')} AS work_day, "
+    + ", ".join(
+        _tidy_sql(c)
+        for c in (
+            "commodity",
+            "commodity_code",
+            "origin_bureau",
+            "origin_station",
+            "dest_bureau",
+            "dest_station",
+            "shipper",
+            "is_turnkey",
+        )
+    )
+    + f", {wagons_sql('wagons')} AS wagons, {decimal_sql('tons')} AS tons, {decimal_sql('revenue')} AS revenue "
+    f"FROM (SELECT *, trim(work_date, {_EDGES}) AS day_text FROM waybills)"
+)
+CLEAN_WAYBILL_TABLE_SQL = (
+    f"SELECT * FROM (SELECT DISTINCT * FROM ({_CLEANED_SQL})) QUALIFY count(*) OVER (PARTITION BY id) = 1"
+)
 
 
 def waybill_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,3 +150,25 @@ def reviewed_station_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplementary_city_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-supplied city coordinates as city, lng, lat."""
     return FreightTables.of(spark, data_dir).extra_coords()
+
+
+def clean_waybill_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The reporting table: one cleaned and typed row per waybill id.
+
+    Repeated lines count once.  Ids whose lines differ after cleaning are left
+    out, since nothing tells which line is right.  With ``out_dir`` the table is
+    written to ``waybills`` by month of the working day, the raw lines of the
+    ids left out to ``quarantine``, and the numbers of lines read, repeated,
+    quarantined and kept to ``counts``; the cleaned lines are computed once.
+    """
+    raw = FreightTables.of(spark, data_dir).waybills()
+    by_id = lines_by_id(clean_fields(raw))
+    if out_dir:
+        by_id = materialize(by_id)
+        clean = agreed_lines(by_id).withColumn("month", F.trunc("work_day", "month"))
+        # Files of similar size, whatever the traffic of a month.
+        clean.hint("rebalance", "month").write.partitionBy("month").parquet(f"{out_dir}/waybills")
+        conflicts = by_id.where("conflict").select(F.col("id").alias("conflicting"))
+        lookup_join(raw, conflicts, ["id"], ["conflicting"], "left_semi").write.parquet(f"{out_dir}/quarantine")
+        line_counts(by_id).write.parquet(f"{out_dir}/counts")
+    return agreed_lines(by_id)

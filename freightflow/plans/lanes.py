@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.functions.parsing import COMPACT_DATE, DASHED_DATE, SLASHED_DATE
 from freightflow.operators import lanes as ops
 from freightflow.operators.features import LANE_FEATURES, lane_features, min_max_scale
 from freightflow.operators.ranking import top_n
@@ -17,6 +16,7 @@ from freightflow.plans.tables import (
     STATION_DIM_SQL,
     FreightTables,
     haversine_sql,
+    work_day_sql,
 )
 from freightflow.session import materialize
 from freightflow.sources.sinks import write_csv
@@ -24,22 +24,6 @@ from freightflow.sources.sinks import write_csv
 # Tonnage threshold between light and heavy lanes.
 TONNAGE_THRESHOLD = 300_000
 
-
-def _work_day_sql(col: str) -> str:
-    def form(pattern: str) -> str:
-        ymd = (
-            f"regexp_extract({col}, '{pattern}', 1) || '-' || lpad(regexp_extract({col}, '{pattern}', 2), 2, '0') "
-            f"|| '-' || lpad(regexp_extract({col}, '{pattern}', 3), 2, '0')"
-        )
-        return f"CASE WHEN regexp_matches({col}, '{pattern}') THEN TRY_CAST({ymd} AS DATE) END"
-
-    return (
-        "coalesce("
-        + ", ".join(form(p) for p in (DASHED_DATE, COMPACT_DATE, SLASHED_DATE))
-        + ")"
-    )
-
-
 _CITY_POINTS_SQL = f"SELECT DISTINCT city, lng, lat FROM ({STATION_DIM_SQL})"
 _LANES_WITH_ORIGIN_COORDS_SQL = (
     f"SELECT l.origin_city, l.dest_city, l.tons, p.lng AS origin_lng, p.lat AS origin_lat "
@@ -85,11 +69,11 @@ COMMODITY_LANE_TOTALS_SQL = (
     f"sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY commodity, origin_city, dest_city"
 )
 DATED_LANE_TOTALS_SQL = (
-    f"SELECT {_work_day_sql('work_date')} AS work_day, origin_city, dest_city, count(*) AS flows, "
+    f"SELECT {work_day_sql('work_date')} AS work_day, origin_city, dest_city, count(*) AS flows, "
     f"sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
 )
 LANE_MONTHLY_TOTALS_SQL = (
-    f"SELECT date_trunc('month', {_work_day_sql('work_date')})::DATE AS month, origin_city, dest_city, "
+    f"SELECT date_trunc('month', {work_day_sql('work_date')})::DATE AS month, origin_city, dest_city, "
     f"count(*) AS flows, sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
 )
 CITY_POINTS_SQL = _CITY_POINTS_SQL

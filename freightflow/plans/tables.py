@@ -12,7 +12,13 @@ from freightflow.operators.curation import (
 )
 from freightflow.operators.geocode import city_centroids
 from freightflow.operators.ingest import cast_measures
-from freightflow.functions.parsing import BLANK_PATTERN, DECIMAL_PATTERN, WAGONS_PATTERN
+from freightflow.functions.parsing import (
+    COMPACT_DATE,
+    DASHED_DATE,
+    DECIMAL_PATTERN,
+    SLASHED_DATE,
+    WAGONS_PATTERN,
+)
 from freightflow.session import materialize
 from freightflow.sources import readers
 
@@ -131,6 +137,23 @@ TYPED_COMPACT_SQL = _typed_sql(
 )
 
 
+def work_day_sql(col: str) -> str:
+    """DuckDB form of the working day of a text column."""
+
+    def form(pattern: str) -> str:
+        ymd = (
+            f"regexp_extract({col}, '{pattern}', 1) || '-' || lpad(regexp_extract({col}, '{pattern}', 2), 2, '0') "
+            f"|| '-' || lpad(regexp_extract({col}, '{pattern}', 3), 2, '0')"
+        )
+        return f"CASE WHEN regexp_matches({col}, '{pattern}') THEN TRY_CAST({ymd} AS DATE) END"
+
+    return (
+        "coalesce("
+        + ", ".join(form(p) for p in (DASHED_DATE, COMPACT_DATE, SLASHED_DATE))
+        + ")"
+    )
+
+
 def waybill_key_sql(col: str) -> str:
     """DuckDB form of the waybill station key: one final direction, border, quote or comma dropped."""
     return f"regexp_replace({col}, '[东西南北境'',]$', '')"
