@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators import corridors as ops
-from freightflow.operators import spatial
+from freightflow.operators import service, spatial
+from freightflow.operators.geocode import placed_waybills
+from freightflow.operators.joins import bounded_broadcast
 from freightflow.operators.lanes import lane_totals, light_lanes, located_points
 from freightflow.plans.geocoding import flows
 from freightflow.plans.tables import (
@@ -219,3 +221,54 @@ def corridor_members(
     light = materialize(job.light)
     viable = ops.viable_corridors(ops.corridor_totals(light, job.groups), threshold)
     return ops.corridor_members(light, job.groups, viable)
+
+
+def _served_lanes(lanes: DataFrame, t: FreightTables, threshold: float) -> DataFrame:
+    groups = spatial.city_groups(_pairs(t)).distinct()
+    return service.served_lanes(ops.expand_lanes(light_lanes(lanes), groups), threshold)
+
+
+def corridor_service_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = TONNAGE_THRESHOLD
+) -> DataFrame:
+    """Corridors chosen heaviest first so that each light lane is served once.
+
+    Unlike those of overlapping corridors, the tons of the plan can be added.
+    With ``out_dir`` the lanes that each corridor takes are written to ``lanes``.
+    """
+    t = FreightTables.of(spark, data_dir)
+    served = _served_lanes(lane_totals(flows(t)), t, threshold)
+    if out_dir:
+        served.select(*service.CORRIDOR, *service.LANE, "tons").write.parquet(f"{out_dir}/lanes")
+    return service.service_plan(served)
+
+
+def corridor_plan_shippers(spark: SparkSession, data_dir: str, threshold: float = TONNAGE_THRESHOLD) -> DataFrame:
+    """The shippers on each corridor of the service plan, with their share and their turnkey freight."""
+    t = FreightTables.of(spark, data_dir)
+    turnkey = F.col("is_turnkey").isin("Y", "y")
+    # The lanes of the plan and its shippers come from one reading of the waybills.
+    by_shipper = materialize(
+        placed_waybills(t.typed_waybills(), t.station_dim_distinct())
+        .groupBy(*service.LANE, "shipper")
+        .agg(
+            F.count(F.lit(1)).alias("waybills"),
+            F.sum("tons").alias("tons"),
+            F.sum(F.when(turnkey, F.col("tons"))).alias("turnkey_tons"),
+        )
+    )
+    served = _served_lanes(lane_totals(by_shipper), t, threshold)
+    plan = service.service_plan(served).select(*service.CORRIDOR, F.col("tons").alias("corridor_tons"))
+    lanes = served.select(*service.CORRIDOR, *service.LANE).join(bounded_broadcast(plan), service.CORRIDOR)
+    return (
+        by_shipper.join(bounded_broadcast(lanes), service.LANE)
+        .groupBy(*service.CORRIDOR, "shipper")
+        .agg(
+            F.sum("waybills").alias("waybills"),
+            F.sum("tons").alias("tons"),
+            F.coalesce(F.sum("turnkey_tons"), F.lit(0.0)).alias("turnkey_tons"),
+            F.first("corridor_tons").alias("corridor_tons"),
+        )
+        .withColumn("share", F.col("tons") / F.col("corridor_tons"))
+        .drop("corridor_tons")
+    )
