@@ -76,46 +76,55 @@ def _common(a: bytes, b: bytes) -> int:
     return n - (different.bit_length() + 7) // 8
 
 
+def _sorted_prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the texts, and how much each shares with the next in it."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    shared = [_common(texts[a], texts[b]) for a, b in zip(order, order[1:], strict=False)]
+    return np.array(order), np.array([*shared, 0])
+
+
 def maximal_repeats(
     left: list[bytes], right: list[bytes], length: int
-) -> Iterator[tuple[int, int, list[int]]]:
+) -> Iterator[tuple[int, int, np.ndarray]]:
     """Maximal strings around an anchor that several contexts share.
 
     ``right`` holds the text from the anchor on, ``left`` the text before it,
     backwards.  Yields how far a repeat reaches to the left and to the right,
     and all contexts that hold it; only repeats of at least ``length`` bytes.
     """
-    order = sorted(range(len(right)), key=right.__getitem__)
-    shared = [_common(right[a], right[b]) for a, b in zip(order, order[1:], strict=False)]
+    order, shared = _sorted_prefixes(right)
+    by_left, shared_left = _sorted_prefixes(left)
+    rank = np.empty(len(left), np.int64)
+    rank[by_left] = np.arange(len(left))
     # Scan the common prefixes with a stack of open intervals.
     stack: list[tuple[int, int]] = []
-    for i, depth in enumerate([*shared, 0]):
+    for i, depth in enumerate(shared.tolist()):
         start = i
         while stack and stack[-1][1] > depth:
             start, reach = stack.pop()
-            yield from _left_groups(order[start : i + 1], left, reach, length)
+            members = np.sort(rank[order[start : i + 1]])
+            for back, first, end in _left_groups(members, shared_left, max(length - reach, 0)):
+                yield back, reach, by_left[members[first:end]]
         if depth and (not stack or stack[-1][1] < depth):
             stack.append((start, depth))
 
 
-def _left_groups(
-    members: list[int], left: list[bytes], reach: int, length: int
-) -> Iterator[tuple[int, int, list[int]]]:
+def _left_groups(members: np.ndarray, shared_left: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Cut an interval where the texts to the left stop being alike.
 
-    Every member appears once, with those that it extends farthest with.
+    ``members`` are places in the order of the texts to the left.  Every member
+    appears once, with those that it extends farthest with, if they extend
+    together by ``least`` or more: how far, and the bounds among ``members``.
     """
-    least = max(length - reach, 0)
-    members = sorted(members, key=left.__getitem__)
-    alike = [-1, *(_common(left[a], left[b]) for a, b in zip(members, members[1:], strict=False)), -1]
-    group: list[int] = []
-    for i, member in enumerate(members):
-        farthest = max(alike[i], alike[i + 1])
-        group.append(member)
-        if alike[i + 1] < farthest or farthest != max(alike[i + 1 : i + 3]):
-            if farthest >= least:
-                yield farthest, reach, group
-            group = []
+    # What two texts share is the least that any neighbours between them share.
+    alike = np.concatenate([[-1], np.minimum.reduceat(shared_left, members)[:-1], [-1]])
+    farthest = np.maximum(alike[:-1], alike[1:])
+    ends = np.flatnonzero((alike[1:] < farthest) | (np.diff(farthest, append=-2) != 0)) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    long_enough = farthest[starts] >= least
+    yield from zip(
+        farthest[starts[long_enough]].tolist(), starts[long_enough].tolist(), ends[long_enough].tolist(), strict=True
+    )
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -154,11 +163,21 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                 )
 
     found = docs.mapInArrow(find, "doc_id bigint, key bigint, node bigint, place bigint, back bigint")
+    # Most anchors stand once: find the others first, so that nothing else is kept or joined.
+    anchors_shared = materialize(
+        found.groupBy("key")
+        .agg(F.count("*").alias("n"), (F.min("node") == F.max("node")).alias("alike"))
+        .where("n > 1")
+        .drop("n")
+    )
+    shared = materialize(found.join(anchors_shared, "key"))
     contexts = materialize(
-        found.groupBy("key", "node")
+        shared.where("NOT alike")
+        .groupBy("key", "node")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
     )
-    whole = found.join(contexts.where("n > 1").select("key", "node"), ["key", "node"]).select(
+    repeated = shared.where("NOT alike").join(contexts.where("n > 1").select("key", "node"), ["key", "node"])
+    whole = shared.where("alike").unionByName(repeated).select(
         "doc_id", (F.col("place") - F.col("back")).alias("start"), (F.col("place") + after).alias("end")
     )
 
@@ -185,19 +204,17 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         for table, bounds in whole_groups(batches):
             left, right = table["left"].to_pylist(), table["right"].to_pylist()
             # All repeats of a context hold its anchor, so together they are one stretch.
-            farthest_back, farthest_reach = [0] * len(left), [0] * len(left)
+            farthest_back, reach = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                for back, reach, own in maximal_repeats(left[start:end], right[start:end], length):
-                    for i in own:
-                        farthest_back[start + i] = max(farthest_back[start + i], back)
-                        farthest_reach[start + i] = max(farthest_reach[start + i], reach)
-            reach = np.array(farthest_reach)
+                for back, far, own in maximal_repeats(left[start:end], right[start:end], length):
+                    farthest_back[start + own] = np.maximum(farthest_back[start + own], back)
+                    reach[start + own] = np.maximum(reach[start + own], far)
             rows = np.flatnonzero(table["single"].to_numpy() & (reach > 0))
             place = table["place"].to_numpy()[rows]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(table["doc_id"].to_numpy()[rows]),
-                    pa.array(place - np.array(farthest_back)[rows]),
+                    pa.array(place - farthest_back[rows]),
                     pa.array(place + reach[rows]),
                 ],
                 ["doc_id", "start", "end"],
