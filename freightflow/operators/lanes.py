@@ -150,3 +150,32 @@ def lane_distances(lanes: DataFrame, points: DataFrame) -> DataFrame:
         "origin_city", "dest_city", "tons", "origin_lng", "origin_lat", "dest_lng", "dest_lat"
     )
     return with_distance(placed, "origin_lng", "origin_lat", "dest_lng", "dest_lat")
+
+
+def unusual_months(totals: DataFrame, before: int = 6, spreads: float = 3, least_tons: float = 3_000) -> DataFrame:
+    """Months in which a lane carried far more or less than in the ``before`` months before.
+
+    ``totals`` has month, origin_city, dest_city, flows and tons, the month
+    never NULL.  The calendar runs from the first to the last month of the
+    table, and months without flows count as zero on every lane.  A month is
+    unusual if its tons differ from the mean by more than ``spreads`` standard
+    deviations and by more than ``least_tons``; both are compared to a
+    thousandth of a ton.  The first ``before`` months are not judged.
+    """
+    lane = ["origin_city", "dest_city"]
+    first, last = totals.agg(F.min("month"), F.max("month")).first()
+    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")))
+    calendar = totals.select(*lane).distinct().withColumn("month", months)
+    recent = Window.partitionBy(*lane).orderBy("month").rowsBetween(-before, -1)
+    judged = (
+        calendar.join(totals, ["month", *lane], "left")
+        .na.fill(0, ["flows", "tons"])
+        .withColumn("known", F.count("month").over(recent))
+        .withColumn("usual_tons", F.avg("tons").over(recent))
+        .withColumn("spread", F.stddev_pop("tons").over(recent))
+        .withColumn("change", F.col("tons") - F.col("usual_tons"))
+    )
+    size = F.round(F.abs("change"), 3)
+    return judged.where(
+        (F.col("known") == before) & (size > F.round(F.col("spread") * spreads, 3)) & (size > least_tons)
+    ).select("month", *lane, "flows", "tons", "usual_tons", "change")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freightflow.operators import lanes as ops
 from freightflow.operators.features import LANE_FEATURES, lane_features, min_max_scale
+from freightflow.operators.ingest import TONS_PER_WAGON, is_plausible
 from freightflow.operators.ranking import top_n
 from freightflow.plans.geocoding import flows
 from freightflow.plans.tables import (
@@ -76,6 +77,19 @@ LANE_MONTHLY_TOTALS_SQL = (
     f"SELECT date_trunc('month', {work_day_sql('work_date')})::DATE AS month, origin_city, dest_city, "
     f"count(*) AS flows, sum(tons) AS tons FROM ({FLOWS_SQL}) GROUP BY ALL"
 )
+UNUSUAL_LANE_MONTHS_SQL = (
+    f"WITH t AS (SELECT date_trunc('month', {work_day_sql('work_date')})::DATE AS month, origin_city, dest_city, "
+    f"count(*) AS flows, sum(tons) AS tons FROM ({FLOWS_SQL}) "
+    "WHERE month IS NOT NULL AND abs(tons) <= 200.0 * CASE WHEN wagons >= 1 THEN wagons ELSE 100 END GROUP BY ALL), "
+    "c AS (SELECT DISTINCT origin_city, dest_city, m::DATE AS month FROM t, "
+    "(SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS m FROM t)), "
+    "f AS (SELECT month, origin_city, dest_city, coalesce(flows, 0) AS flows, coalesce(tons, 0) AS tons "
+    "FROM c LEFT JOIN t USING (month, origin_city, dest_city)), "
+    "j AS (SELECT *, count(*) OVER w AS known, avg(tons) OVER w AS usual_tons, stddev_pop(tons) OVER w AS spread FROM f "
+    "WINDOW w AS (PARTITION BY origin_city, dest_city ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)) "
+    "SELECT month, origin_city, dest_city, flows, tons, usual_tons, tons - usual_tons AS change FROM j "
+    "WHERE known = 6 AND round(abs(change), 3) > round(3 * spread, 3) AND round(abs(change), 3) > 3000"
+)
 CITY_POINTS_SQL = _CITY_POINTS_SQL
 LANES_WITH_ORIGIN_COORDS_SQL = _LANES_WITH_ORIGIN_COORDS_SQL
 LANE_FEATURE_VECTORS_SQL = (
@@ -193,6 +207,15 @@ def lane_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_lane_totals(flows(FreightTables.of(spark, data_dir)))
 
 
+def unusual_lane_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a lane carried far more or far less than in the half year before.
+
+    Lines with implausible tons are left out, since one of them makes a surge.
+    """
+    usable = flows(FreightTables.of(spark, data_dir)).where(is_plausible("tons", TONS_PER_WAGON))
+    return ops.unusual_months(materialize(ops.monthly_lane_totals(usable).where("month IS NOT NULL")))
+
+
 def city_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (city, lng, lat) of the station dimension."""
     return ops.city_points(FreightTables.of(spark, data_dir).station_dim())

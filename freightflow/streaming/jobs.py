@@ -16,6 +16,9 @@ processed exactly once.
   station's row of the highest batch.  Nothing is ever overwritten: a
   replayed batch adds a second copy of the same rows, which changes no
   result.  Late rows count like any other: nothing is windowed by date.
+* ``stream_unique_lines`` passes every distinct line on once.  Its state is
+  a hash per line seen and is never forgotten, since exports repeat lines
+  however late; on a cluster, keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from freightflow.sources import layouts, readers
 
 # DuckDB statements of the final results: the stream ends where the batch jobs do.
 WAYBILL_STREAM_GEOCODED_FLOWS_SQL = FLOWS_SQL
+WAYBILL_STREAM_UNIQUE_LINES_SQL = TYPED_WAYBILLS_SQL.replace("FROM waybills", "FROM (SELECT DISTINCT * FROM waybills)")
 WAYBILL_STREAM_STATION_TOTALS_SQL = (
     f"SELECT origin_station, sum(wagons)::BIGINT AS wagons, sum(tons) AS tons, sum(revenue) AS revenue "
     f"FROM ({TYPED_WAYBILLS_SQL}) GROUP BY origin_station"
@@ -156,6 +160,24 @@ def read_station_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return current_totals(log)
 
 
+def stream_unique_lines(waybills: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Start appending each distinct line of a waybill stream to ``out_dir``, typed; returns the query.
+
+    Lines are the same when the raw texts of all columns are; case and white
+    space count, and a missing text equals only a missing one.
+    """
+    # Missing texts are left out of the JSON form, so they differ from empty ones.
+    line = F.unhex(F.sha2(F.to_json(F.struct(*waybills.columns)), 256))
+    unique = cast_measures(waybills.withColumn("_line", line).dropDuplicates(["_line"]).drop("_line"))
+    return (
+        unique.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start(out_dir)
+    )
+
+
 def _waybill_source(data_dir: str) -> str:
     # A one-name glob: the waybill file of the folder is the stream's only input.
     return f"{data_dir.rstrip('/')}/{{waybills.parquet}}"
@@ -199,3 +221,15 @@ def waybill_stream_station_totals(
     )
     query.awaitTermination()
     return read_station_totals(spark, f"{run_dir}/totals")
+
+
+def waybill_stream_unique_lines(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None
+) -> DataFrame:
+    """Stream the folder's waybills into a folder that holds each distinct line once; return its content."""
+    run_dir = run_dir or new_run_dir(spark, "waybill_stream_unique_lines")
+    query = stream_unique_lines(
+        read_waybill_stream(spark, _waybill_source(data_dir)), f"{run_dir}/lines", f"{run_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/lines")

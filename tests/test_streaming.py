@@ -110,3 +110,16 @@ def test_stream_takes_parquet_columns_by_position(spark, scratch_dir):
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
     assert sorted(spark.read.parquet(out).collect(), key=str) == sorted(waybills.collect(), key=str)
+
+
+def test_unique_lines_count_once_across_files_and_restarts(spark, scratch_dir):
+    folder = data_dir("odd")
+    files = _split_waybills(spark, folder, scratch_dir, parts=3)
+    inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "lines", "ckpt"))
+    again = os.path.join(scratch_dir, "again.parquet")
+    shutil.copy(files[0], again)
+    for batch in (files[:2], files[2:], [again]):
+        _arrive(batch, inbox)
+        jobs.stream_unique_lines(jobs.read_waybill_stream(spark, inbox), out, ckpt).awaitTermination()
+    raw = FreightTables(spark, folder).waybills()
+    assert raw.count() > raw.distinct().count() == spark.read.parquet(out).count()
