@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightflow.functions.stations import station_key
+from freightflow.functions.stations import gazetteer_key, station_key
 from freightflow.operators.geocode import gazetteer_stations, waybill_ends
-from freightflow.operators.joins import lookup_join
+from freightflow.operators.ingest import EDGES, tidy
+from freightflow.operators.joins import bounded_broadcast, lookup_join
+from freightflow.session import materialize
 
 
 def row_fingerprint(df: DataFrame) -> Column:
@@ -97,3 +99,69 @@ def station_match_checklist(waybills: DataFrame, gazetteer: DataFrame) -> DataFr
         .select("station", "bureau", "city")
         .distinct()
     )
+
+
+def _one_deleted(text: Column) -> Column:
+    """The text and all that is left of it after deleting one character.
+
+    Two texts within one edit of each other share at least one of these.
+    """
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.length(text)),
+        lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))),
+    )
+    return F.array_distinct(F.concat(F.array(text), F.when(text != "", shorter).otherwise(F.array(F.lit("")))))
+
+
+def station_suggestions(waybills: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Gazetteer stations within one edit of each waybill station name that matches none.
+
+    ``gazetteer`` has station, city and bureau.  Columns: station (the name as
+    keyed), suggestion, city, edits, waybill_ends (how often the name stands on
+    either end) and same_bureau (how many of these ends lie in a bureau of the
+    suggested station).  A name without a suggestion has one row with NULLs.
+    """
+    listed = gazetteer.select(gazetteer_key("station").alias("suggestion"), "city", "bureau").distinct()
+    keys = listed.select(F.col("suggestion").alias("gazetteer_key")).distinct()
+    by_bureau = (
+        waybill_ends(waybills, with_bureau=True)
+        .where("station IS NOT NULL")
+        .groupBy("station", "bureau")
+        .agg(F.count(F.lit(1)).alias("ends"))
+        .withColumn("station_key", station_key("station"))
+    )
+    # A few names stay of all waybills: count them once for both uses.
+    lost = materialize(
+        lookup_join(by_bureau, keys, ["station_key"], ["gazetteer_key"], "left_anti").select(
+            "station", tidy("bureau"), "ends"
+        )
+    )
+    names = lost.groupBy("station").agg(F.sum("ends").alias("waybill_ends"))
+    trimmed = F.btrim(F.col("station"), F.lit(EDGES))
+    variants = names.select("station", trimmed.alias("trimmed"), F.explode(_one_deleted(trimmed)).alias("variant"))
+    known = keys.select("gazetteer_key", F.explode(_one_deleted(F.col("gazetteer_key"))).alias("known"))
+    near = (
+        lookup_join(variants, known, ["variant"], ["known"])
+        .select("station", F.col("gazetteer_key").alias("suggestion"), F.levenshtein("trimmed", "gazetteer_key").alias("edits"))
+        .where("edits <= 1")
+        .distinct()
+        .join(bounded_broadcast(listed.select("suggestion", "city").distinct()), "suggestion")
+    )
+    agreeing = (
+        near.join(lost, "station")
+        .join(bounded_broadcast(listed.where("bureau IS NOT NULL")), ["suggestion", "city", "bureau"])
+        .groupBy("station", "suggestion", "city")
+        .agg(F.sum("ends").alias("same_bureau"))
+    )
+    return (
+        names.join(near, "station", "left")
+        .join(agreeing, ["station", "suggestion", "city"], "left")
+        .select(
+            "station",
+            "suggestion",
+            "city",
+            "edits",
+            "waybill_ends",
+            F.coalesce("same_bureau", F.lit(0)).alias("same_bureau"),
+        )
+    )

@@ -96,6 +96,18 @@ def is_plausible(measure: str, per_wagon: float, longest_train: int = LONGEST_TR
     return F.abs(measure) <= train * F.lit(float(per_wagon))
 
 
+def tidy(name: str) -> Column:
+    """The text of a waybill column without its blemishes, as ``clean_fields`` describes them."""
+    text = F.btrim(F.col(name), F.lit(EDGES))
+    if name.endswith("station"):
+        text = F.rtrim(text, F.lit(EDGES + "',"))
+    elif name.endswith("bureau"):
+        text = F.regexp_replace(text, r"铁路局\z", "局")
+    elif name == "is_turnkey":
+        text = F.upper(text)
+    return F.nullif(text, F.lit("")).alias(name)
+
+
 def clean_fields(waybills: DataFrame) -> DataFrame:
     """Tidy the texts of raw waybills and type their date and measures.
 
@@ -105,16 +117,6 @@ def clean_fields(waybills: DataFrame) -> DataFrame:
     stays as it is.
     """
 
-    def tidy(name: str) -> Column:
-        text = F.btrim(F.col(name), F.lit(EDGES))
-        if name.endswith("_station"):
-            text = F.rtrim(text, F.lit(EDGES + "',"))
-        elif name.endswith("_bureau"):
-            text = F.regexp_replace(text, r"铁路局\z", "局")
-        elif name == "is_turnkey":
-            text = F.upper(text)
-        return F.nullif(text, F.lit("")).alias(name)
-
     ends = ("origin_bureau", "origin_station", "dest_bureau", "dest_station")
     return waybills.select(
         "id",

@@ -130,3 +130,9 @@ def station_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_waybill_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on more than one waybill row, with their number of distinct whole rows."""
     return audits.repeated_waybill_ids(FreightTables.of(spark, data_dir).waybills())
+
+
+def station_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gazetteer stations one typing error away from each unmatched waybill station name."""
+    t = FreightTables.of(spark, data_dir)
+    return audits.station_suggestions(t.waybills(), t.gazetteer(with_bureau=True))

@@ -50,8 +50,8 @@ class FreightTables:
     def waybills_compact(self) -> DataFrame:
         return readers.read_waybills_compact(self.spark, self.path("waybills_compact"), self.fmt)
 
-    def gazetteer(self) -> DataFrame:
-        return readers.read_gazetteer(self.spark, self.path("gazetteer"), self.fmt)
+    def gazetteer(self, with_bureau: bool = False) -> DataFrame:
+        return readers.read_gazetteer(self.spark, self.path("gazetteer"), self.fmt, with_bureau)
 
     def station_review(self) -> DataFrame:
         return readers.read_station_review(self.spark, self.path("station_review"), self.fmt)

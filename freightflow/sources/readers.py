@@ -82,10 +82,12 @@ def read_waybills_compact(spark: SparkSession, path: str, fmt: str | None = None
     return read_positional(spark, path, layouts.WAYBILLS_COMPACT_RAW, fmt)
 
 
-def read_gazetteer(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The wide gazetteer, keeping only station, city, lng and lat."""
+def read_gazetteer(
+    spark: SparkSession, path: str, fmt: str | None = None, with_bureau: bool = False
+) -> DataFrame:
+    """The wide gazetteer, keeping only station, city, lng and lat, and the bureau on request."""
     return read_positional(spark, path, layouts.GAZETTEER, fmt).select(
-        "station", "city", "lng", "lat"
+        "station", "city", "lng", "lat", *(["bureau"] if with_bureau else [])
     )
 
 
