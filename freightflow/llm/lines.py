@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freightflow.llm.bpe import in_slices
 from freightflow.llm.groups import comparable_groups, gather_groups, whole_groups
-from freightflow.llm.rows import by_row, with_own_ids
+from freightflow.llm.rows import with_own_ids
 from freightflow.session import materialize
 
 #: Shorter lines must be equal: one edit would change too much of them.
@@ -99,7 +99,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     must not repeat; ``with_own_ids`` gives such ids to any table.
     Lines of white space alone never count.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    return _repeated_lines(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """``repeated_lines`` of a table with all ids, which is joined with all its columns."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -123,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     ["doc_id", "line", "node", "keys"],
                 )
 
-    lines = docs.mapInArrow(cut, "doc_id bigint, line bigint, node bigint, keys array<bigint>")
+    lines = docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, line bigint, node bigint, keys array<bigint>")
     place = F.struct("doc_id", "line")
     distinct = materialize(
         lines.groupBy("node").agg(
@@ -185,16 +189,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     of the table, and those without one come last; other columns are left out.
     """
     docs = with_own_ids(docs.select("doc_id", "text"))
-    repeated = repeated_lines(by_row(docs)).groupBy(F.col("doc_id").alias("row")).agg(
-        F.array_sort(F.collect_set("line")).alias("removed")
-    )
+    # Both joins with the texts take the same columns, so Spark shuffles the texts once.
+    docs = docs.select(F.col("row").alias("doc_id"), "text", F.col("doc_id").alias("given_id")).where("doc_id IS NOT NULL")
+    repeated = _repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed"))
     lines = F.split("text", "\n")
     numbered = F.arrays_zip(lines.alias("text"), F.sequence(F.lit(0), F.size(lines) - 1).cast("array<bigint>").alias("line"))
     kept = F.filter(numbered, lambda x: ~F.array_contains(F.col("removed"), x["line"]))
     return (
-        docs.join(repeated, "row", "left")
+        docs.join(repeated, "doc_id", "left")
         .select(
-            "doc_id",
+            F.col("given_id").alias("doc_id"),
             F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce("removed", F.array().cast("array<bigint>")).alias("removed"),
             F.when(F.col("removed").isNull(), F.col("text"))
