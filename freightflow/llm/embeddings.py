@@ -119,29 +119,43 @@ def near_duplicates(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
-            widths = table["embedding"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-            names = np.empty((table.num_rows, tables, 1 + hashes), np.int64)
-            for width in np.unique(widths):
-                same = widths == width
-                names[same] = buckets(_scaled(table["embedding"].filter(pa.array(same))), tables, hashes)
+            found = []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                own = table.slice(start, end - start)
-                vectors = _scaled(own["embedding"])
+                vectors = _scaled(table["embedding"].slice(start, end - start))
                 unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 linked = unit @ unit.T >= threshold
                 np.fill_diagonal(linked, False)
-                if not linked.any():
-                    continue
-                node, copies, block = (np.asarray(own[k]) for k in ("node", "copies", "block"))
+                rows = np.flatnonzero(linked.any(1))
+                if len(rows):
+                    found.append((start + rows, linked[np.ix_(rows, rows)]))
+            if not found:
+                continue
+            # Few rows link, and only theirs need the names of their buckets.
+            own = table.take(pa.array(np.concatenate([rows for rows, _ in found])))
+            names = named(own["embedding"].combine_chunks())
+            columns = ("key", "node", "copies", "block", "low", "high")
+            key, node, copies, block, low, high = (np.asarray(own[c]) for c in columns)
+            start = 0
+            for rows, linked in found:
+                group = slice(start, start := start + len(rows))
                 i, j = np.nonzero(linked)
-                once = _first_shared(names[start:end], i, j) == own["key"][0].as_py()
-                once &= (block[i] != block[j]) | (own["low"][0].as_py() == own["high"][0].as_py())
-                links = np.bincount(i[once], copies[j[once]], len(node)).astype(np.int64)
+                once = _first_shared(names[group], i, j) == key[group][0]
+                once &= (block[group][i] != block[group][j]) | (low[group][0] == high[group][0])
+                links = np.bincount(i[once], copies[group][j[once]], len(rows)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (node, linked_to_smallest(node, linked), links)],
+                    [pa.array(x) for x in (node[group], linked_to_smallest(node[group], linked), links)],
                     ["a", "b", "links"],
                 )
 
+    def named(vectors: pa.Array) -> np.ndarray:
+        """Buckets of vectors whose widths may differ."""
+        widths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        names = np.empty((len(vectors), tables, 1 + hashes), np.int64)
+        for width in np.unique(widths):
+            same = widths == width
+            names[same] = buckets(_scaled(vectors.filter(pa.array(same))), tables, hashes)
+        return names
+
     keys = distinct.select("node", "embedding").mapInArrow(spread, "key bigint, node bigint")
     groups = gather_groups(comparable_groups(keys, TOGETHER).join(distinct, "node"))
     links = materialize(groups.mapInArrow(compare, "a bigint, b bigint, links bigint"))
