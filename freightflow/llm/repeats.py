@@ -4,12 +4,13 @@ Every string of ``length`` bytes that repeats holds an anchor: the 32 bytes
 with the smallest hash in it.  Equal strings have equal anchors, so it is
 enough to compare texts around the anchors that several places share.
 
-The text around an anchor is its context.  Contexts that are equal throughout
-are repeats as a whole and are counted, not compared.  Different contexts of
-one anchor are compared with an enhanced suffix array: the suffixes that start
-at the anchor are sorted, a stack turns their common prefixes into a tree of
-intervals, and for every interval the text to the left tells how far its
-members extend together.  Where the extensions differ lie the maximal repeats.
+The text around an anchor is its context: all strings of ``length`` bytes that
+hold the anchor, which differ in how far back of it they start.  Contexts that
+are equal throughout are repeats as a whole and are counted, not compared.  For
+the others the range of starts is cut into parts.  What all strings of a part
+have in common tells which contexts can share one of them, and these are cut
+further until they are equal throughout or alone.  So the work grows with the
+number of contexts, not with its square.
 """
 
 from __future__ import annotations
@@ -18,28 +19,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from freightflow.llm.bpe import in_slices
-from freightflow.llm.groups import comparable_groups, gather_groups, whole_groups
-from freightflow.session import materialize
+from freightflow.llm.groups import gather_groups, whole_groups
+from freightflow.session import new_run_dir
 
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Contexts of an anchor that are compared as one group.
-TOGETHER = 500
+#: Different contexts of a string that one task compares.  Of more, the parts are told apart first.
+TOGETHER = 5000
+#: Parts into which a range of starts is cut.
+PARTS = 4
 
 _BYTE_HASHES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 
 
-def _anchor_hashes(raw: np.ndarray) -> np.ndarray:
-    """Hash of the 32 bytes from every position, by doubling the width."""
+def _hashes(raw: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes (a power of two) from every position, by doubling the width."""
     hashes, width = _BYTE_HASHES[raw], 1
-    while width < ANCHOR:
+    while width < size:
         hashes = hashes[:-width] * _MULTIPLIER + hashes[width:]
         hashes ^= hashes >> np.uint64(29)
         width *= 2
@@ -55,13 +58,25 @@ def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     return least(values[: len(values) - (width - done)], values[width - done :]) if width > done else values
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes."""
-    if len(text) < length:
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each starts and the last ends."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, ends, raw = texts.buffers()
+    bounds = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(raw, np.uint8) if raw else np.empty(0, np.uint8)
+    return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def anchors(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of all strings of ``length`` bytes within a text."""
+    if len(raw) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = _anchor_hashes(np.frombuffer(text, np.uint8))
+    hashes = _hashes(raw, ANCHOR)
     width = length - ANCHOR + 1
     smallest = _sliding(hashes, width, np.minimum)
+    # Strings that reach into the next text do not count.
+    ends = np.repeat(bounds[1:], np.diff(bounds))[: len(smallest)]
+    smallest[np.arange(length, length + len(smallest)) > ends] = 0
     # A position counts if it is the smallest of any string that holds it.
     edge = np.zeros(width - 1, np.uint64)
     highest = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
@@ -69,62 +84,150 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def _common(a: bytes, b: bytes) -> int:
-    """Length of the common prefix."""
-    n = min(len(a), len(b))
-    different = int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])
-    return n - (different.bit_length() + 7) // 8
+class Contexts:
+    """Ranges of strings of ``length`` bytes around places in joined texts.
+
+    A range holds the strings that start ``low`` to ``high`` bytes back of
+    ``at``, as far as they lie within the text from ``begin`` to ``end``.
+    """
+
+    def __init__(self, raw: np.ndarray, length: int):
+        self.length = length
+        # Weighted sums of short hashes give the hash of any stretch as a difference.
+        short = _hashes(raw, 8)
+        weights = np.full(len(short), _MULTIPLIER).cumprod()
+        self.sums = np.concatenate([np.zeros(1, np.uint64), (short * weights).cumsum()])
+        self.back = np.full(len(short) + 1, _INVERSE).cumprod()
+
+    def _digest(self, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``first`` to ``last`` and of where ``at`` lies in them."""
+        found = (self.sums[last - 7] - self.sums[first]) * self.back[first]
+        found ^= found >> np.uint64(32)
+        found = (found + ((at - first) * 4096 + last - first).astype(np.uint64)) * _MULTIPLIER
+        return found ^ (found >> np.uint64(29))
+
+    def common(self, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Hash of the bytes that all strings of a range hold."""
+        return self._digest(at, at - low, at - high + self.length)
+
+    def whole(self, at, begin, end, low, high) -> np.ndarray:
+        """Hash of the bytes that any string of a range holds."""
+        return self._digest(at, np.maximum(at - high, begin), np.minimum(at - low + self.length, end))
+
+    def parts(self, at, begin, end, low, high) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut each range: the row that a part comes from, and its ``low`` and ``high``."""
+        step = -(-(high - low + 1) // PARTS)
+        lows = low[:, None] + np.arange(PARTS) * step[:, None]
+        highs = np.minimum(lows + step[:, None] - 1, high[:, None])
+        # Leave out parts without a string that lies within the text.
+        first = np.maximum(at[:, None] - highs, begin[:, None])
+        last = np.minimum(at[:, None] - lows + self.length, end[:, None])
+        rows, part = np.nonzero((lows <= highs) & (last - first >= self.length))
+        return rows, lows[rows, part], highs[rows, part]
+
+
+def shared_stretches(
+    raw: np.ndarray, bounds: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far the strings that other contexts hold too reach back and ahead of ``at``.
+
+    Each context is a text of its own in ``raw``.  All its repeats hold the
+    bytes at ``at``, so together they are one stretch; without any, both are 0.
+    """
+    contexts = Contexts(raw, length)
+    back, ahead = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    own = np.arange(len(at))
+    while len(own):
+        rows, low, high = contexts.parts(at[own], bounds[own], bounds[own + 1], low, high)
+        own = own[rows]
+        place, begin, end = at[own], bounds[own], bounds[own + 1]
+        common = contexts.common(place, low, high)
+        whole = contexts.whole(place, begin, end, low, high)
+        order = np.lexsort((whole, common))
+        new_common = np.diff(common[order], prepend=0) != 0
+        new_common[:1] = True
+        new_whole = new_common | (np.diff(whole[order], prepend=0) != 0)
+        copies = ~new_whole | ~np.append(new_whole[1:], True)
+        equal = order[copies]
+        np.maximum.at(back, own[equal], place[equal] - np.maximum(place - high, begin)[equal])
+        np.maximum.at(ahead, own[equal], np.minimum(length - low, end - place)[equal])
+        # Go on with one of equal parts, where others share some of it.
+        group = np.cumsum(new_common) - 1
+        mixed = np.bincount(group, new_whole) > 1 if len(group) else np.empty(0, bool)
+        rest = np.sort(order[new_whole & mixed[group]])
+        own, low, high = own[rest], low[rest], high[rest]
+    return back, ahead
+
+
+def _ranges(docs: DataFrame, length: int, crowded: list[np.ndarray]) -> DataFrame:
+    """Ranges of strings around all anchors, or around those in ``crowded``.
+
+    ``crowded`` lists keys that too many contexts share, for whole contexts
+    first, then for their parts, and so on; the result holds the parts of the last.
+    Returns ``doc_id, place, low, high``; ``key``, which ranges have in common
+    if they can share a string; and ``node``, which they have in common if they are equal.
+    """
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 100):
+            raw, bounds = _joined(batch["text"])
+            at, keys = anchors(raw, bounds, length)
+            if not len(at):
+                continue
+            contexts = Contexts(raw, length)
+            text = np.searchsorted(bounds, at, "right") - 1
+            low, high = np.zeros(len(at), np.int64), np.full(len(at), length - ANCHOR)
+            for known in crowded:
+                kept = np.flatnonzero(np.isin(keys, known))
+                at, text, low, high = at[kept], text[kept], low[kept], high[kept]
+                rows, low, high = contexts.parts(at, bounds[text], bounds[text + 1], low, high)
+                at, text = at[rows], text[rows]
+                keys = contexts.common(at, low, high)
+            nodes = contexts.whole(at, bounds[text], bounds[text + 1], low, high)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(text)),
+                    *map(pa.array, (at - bounds[text], low, high, keys.view(np.int64), nodes.view(np.int64))),
+                ],
+                ["doc_id", "place", "low", "high", "key", "node"],
+            )
 
-def _sorted_prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the texts, and how much each shares with the next in it."""
-    order = sorted(range(len(texts)), key=texts.__getitem__)
-    shared = [_common(texts[a], texts[b]) for a, b in zip(order, order[1:], strict=False)]
-    return np.array(order), np.array([*shared, 0])
+    return docs.mapInArrow(find, "doc_id bigint, place bigint, low bigint, high bigint, key bigint, node bigint")
 
 
-def maximal_repeats(
-    left: list[bytes], right: list[bytes], length: int
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Maximal strings around an anchor that several contexts share.
+def _shared_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """Ranges that are equal to others, and one of each kind that may share a string with others.
 
-    ``right`` holds the text from the anchor on, ``left`` the text before it,
-    backwards.  Yields how far a repeat reaches to the left and to the right,
-    and all contexts that hold it; only repeats of at least ``length`` bytes.
+    Adds ``copies``, the number of equal ranges, and ``kinds``, the number of
+    different ones with the same key: ``TOGETHER`` at most where they are still to be compared.
     """
-    order, shared = _sorted_prefixes(right)
-    by_left, shared_left = _sorted_prefixes(left)
-    rank = np.empty(len(left), np.int64)
-    rank[by_left] = np.arange(len(left))
-    # Scan the common prefixes with a stack of open intervals.
-    stack: list[tuple[int, int]] = []
-    for i, depth in enumerate(shared.tolist()):
-        start = i
-        while stack and stack[-1][1] > depth:
-            start, reach = stack.pop()
-            members = np.sort(rank[order[start : i + 1]])
-            for back, first, end in _left_groups(members, shared_left, max(length - reach, 0)):
-                yield back, reach, by_left[members[first:end]]
-        if depth and (not stack or stack[-1][1] < depth):
-            stack.append((start, depth))
-
-
-def _left_groups(members: np.ndarray, shared_left: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """Cut an interval where the texts to the left stop being alike.
-
-    ``members`` are places in the order of the texts to the left.  Every member
-    appears once, with those that it extends farthest with, if they extend
-    together by ``least`` or more: how far, and the bounds among ``members``.
-    """
-    # What two texts share is the least that any neighbours between them share.
-    alike = np.concatenate([[-1], np.minimum.reduceat(shared_left, members)[:-1], [-1]])
-    farthest = np.maximum(alike[:-1], alike[1:])
-    ends = np.flatnonzero((alike[1:] < farthest) | (np.diff(farthest, append=-2) != 0)) + 1
-    starts = np.concatenate([[0], ends[:-1]])
-    long_enough = farthest[starts] >= least
-    yield from zip(
-        farthest[starts[long_enough]].tolist(), starts[long_enough].tolist(), ends[long_enough].tolist(), strict=True
-    )
+    spark = docs.sparkSession
+    equal = Window.partitionBy("key", "node")
+    crowded: list[np.ndarray] = []
+    found = []
+    while True:
+        folder = new_run_dir(spark, "repeats")
+        (
+            _ranges(docs, length, crowded)
+            .repartition("key")
+            .withColumn("copies", F.count("*").over(equal))
+            .withColumn("first", F.row_number().over(equal.orderBy("doc_id", "place")) == 1)
+            .withColumn("kinds", F.count_if("first").over(Window.partitionBy("key")))
+            .where("copies > 1 OR kinds > 1 AND first")
+            .drop("node")
+            .write.parquet(folder, compression="zstd")
+        )
+        ranges = spark.read.parquet(folder)
+        found.append(ranges.withColumn("compared", F.expr(f"first AND kinds BETWEEN 2 AND {TOGETHER}")))
+        # Each of these keys stands for more than TOGETHER contexts, so they are few.
+        keys = ranges.where(F.col("kinds") > TOGETHER).select("key").distinct().toArrow()["key"].to_numpy()
+        if not len(keys):
+            break
+        crowded = [*crowded, keys.view(np.uint64)]
+    result = found[0]
+    for more in found[1:]:
+        result = result.unionByName(more)
+    return result
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -134,94 +237,48 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     overlap, and together they cover each byte of every repeated string of
     ``length`` bytes.  Both places may lie in one document.
     """
-    before, after = length - ANCHOR, length
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, keys, contexts, places = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                raw = (text or "").encode()
-                at, hashes = anchors(raw, length)
-                ids.append(np.full(len(at), doc_id))
-                keys.append(hashes)
-                places.append(at)
-                contexts += [
-                    xxhash.xxh3_64_intdigest(raw[max(p - before, 0) : p + after], min(p, before))
-                    for p in at.tolist()
-                ]
-            if contexts:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(ids)),
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(np.array(contexts, np.uint64).view(np.int64)),
-                        pa.array(np.concatenate(places)),
-                        pa.array(np.minimum(np.concatenate(places), before)),
-                    ],
-                    ["doc_id", "key", "node", "place", "back"],
-                )
-
-    found = docs.mapInArrow(find, "doc_id bigint, key bigint, node bigint, place bigint, back bigint")
-    # Most anchors stand once: find the others first, so that nothing else is kept or joined.
-    anchors_shared = materialize(
-        found.groupBy("key")
-        .agg(F.count("*").alias("n"), (F.min("node") == F.max("node")).alias("alike"))
-        .where("n > 1")
-        .drop("n")
-    )
-    shared = materialize(found.join(anchors_shared, "key"))
-    contexts = materialize(
-        shared.where("NOT alike")
-        .groupBy("key", "node")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
+    ranges = _shared_ranges(docs, length)
+    whole = ranges.where("copies > 1").select(
+        "doc_id",
+        F.greatest(F.col("place") - F.col("high"), F.lit(0)).alias("start"),
+        (F.col("place") - F.col("low") + length).alias("end"),
     )
-    repeated = shared.where("NOT alike").join(contexts.where("n > 1").select("key", "node"), ["key", "node"])
-    whole = shared.where("alike").unionByName(repeated).select(
-        "doc_id", (F.col("place") - F.col("back")).alias("start"), (F.col("place") + after).alias("end")
-    )
-
-    wanted = comparable_groups(contexts.select("key", "node", "n", "first.*"), TOGETHER)
-    row = F.struct("place", "key", "low", "high", (F.col("n") == 1).alias("single"))
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(row).alias("wanted"))
-    parts = "doc_id bigint, place bigint, key bigint, low bigint, high bigint, single boolean"
+    row = F.struct("place", "low", "high", "key", (F.col("copies") == 1).alias("single"))
+    by_document = ranges.where("compared").groupBy("doc_id").agg(F.collect_list(row).alias("wanted"))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 100):
             rows = pa.StructArray.flatten(batch["wanted"].flatten())
-            sizes = batch["wanted"].value_lengths().to_numpy()
-            texts = np.repeat(np.arange(batch.num_rows), sizes)
+            texts = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
             raw = [(text or "").encode() for text in batch["text"].to_pylist()]
-            places = rows[0].to_pylist()
-            left = [raw[i][max(p - before, 0) : p][::-1] for i, p in zip(texts, places, strict=True)]
-            right = [raw[i][p : p + after] for i, p in zip(texts, places, strict=True)]
+            place, low, high = (column.to_numpy() for column in rows[:3])
+            starts, ends = np.maximum(place - high, 0), place - low + length
+            around = [raw[i][a:b] for i, a, b in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(left), pa.array(right)],
-                ["doc_id", "place", "key", "low", "high", "single", "left", "right"],
+                [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(around, pa.binary())],
+                ["doc_id", "place", "low", "high", "key", "single", "around"],
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches):
-            left, right = table["left"].to_pylist(), table["right"].to_pylist()
-            # All repeats of a context hold its anchor, so together they are one stretch.
-            farthest_back, reach = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                for back, far, own in maximal_repeats(left[start:end], right[start:end], length):
-                    farthest_back[start + own] = np.maximum(farthest_back[start + own], back)
-                    reach[start + own] = np.maximum(reach[start + own], far)
-            rows = np.flatnonzero(table["single"].to_numpy() & (reach > 0))
-            place = table["place"].to_numpy()[rows]
+        for table, _ in whole_groups(in_slices(batches, 1000), ("key",)):
+            raw, bounds = _joined(table["around"].combine_chunks())
+            place, low, high = (table[name].to_numpy() for name in ("place", "low", "high"))
+            at = bounds[:-1] + np.minimum(place, high)
+            back, ahead = shared_stretches(raw, bounds, at, low, high, length)
+            rows = np.flatnonzero(table["single"].to_numpy() & (ahead > 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(table["doc_id"].to_numpy()[rows]),
-                    pa.array(place - farthest_back[rows]),
-                    pa.array(place + reach[rows]),
+                    pa.array((place - back)[rows]),
+                    pa.array((place + ahead)[rows]),
                 ],
                 ["doc_id", "start", "end"],
             )
 
-    texts = by_document.join(docs, "doc_id").mapInArrow(cut_contexts, parts + ", left binary, right binary")
-    partly = gather_groups(texts).mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
+    columns = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, single boolean, around binary"
+    texts = by_document.join(docs, "doc_id").mapInArrow(cut_contexts, columns)
+    partly = gather_groups(texts, ("key",)).mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
     return whole.unionByName(partly)
 
 

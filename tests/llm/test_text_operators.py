@@ -156,6 +156,20 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, together):
         assert row.kept == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_contexts_of_a_common_phrase_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", 4)
+    rng = random.Random(5)
+    # Made up: one phrase too short to be removed, in surroundings of its own each time.
+    phrase = "".join(rng.choice("abcdefg ") for _ in range(150))
+    ranges = []
+    for n in (10, 40):
+        texts = ["".join(rng.choices("hijklm ", k=300)) + phrase + "".join(rng.choices("nopqrs ", k=300)) for _ in range(n)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        ranges.append(repeats._shared_ranges(docs, 200).count())
+        assert repeats.repeated_passages(docs).isEmpty()
+    assert 0 < ranges[1] <= 5 * ranges[0]
+
+
 @pytest.mark.parametrize("together", [500, 3])
 def test_removed_lines_equal_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(lines, "TOGETHER", together)
