@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freightflow.plans import corridors, handoffs, lanes, rankings
 from freightflow.plans.geocoding import flows
 from freightflow.plans.tables import FreightTables
-from freightflow.sources import layouts, readers
+from freightflow.sources import layouts, readers, sinks
 from freightflow.sources.sinks import write_csv
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, spark_rows
@@ -43,6 +43,18 @@ def test_dirty_text_round_trip(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_large_partitions_are_written_in_several_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_ROWS", 10)
+    df = spark.range(25).coalesce(1)
+    parts, single = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "single")
+    write_csv(df, parts, single_file=False)
+    write_csv(df, single)
+    assert len(_part_files(parts)) == 3
+    assert len(_part_files(single)) == 1
+    back = readers.read_positional(spark, parts, df.schema, fmt="csv")
+    assert sorted(r.id for r in back.collect()) == list(range(25))
+
+
 def test_one_file_per_report_sorted(spark, scratch_dir):
     out = os.path.join(scratch_dir, "rankings")
     rankings.waybill_rankings(spark, data_dir("sf0.001"), out_dir=out)
