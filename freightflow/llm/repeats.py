@@ -16,6 +16,8 @@ number of contexts, not with its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ TOGETHER = 5000
 #: Parts into which a range of starts is cut.
 PARTS = 4
 
+_RANGE = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, node bigint, single boolean"
+
 _BYTE_HASHES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
@@ -49,6 +53,12 @@ def _hashes(raw: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+@lru_cache(4)
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, from itself on."""
+    return np.full(size, base).cumprod()
+
+
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     """``least`` (a ufunc) over every run of ``width`` values."""
     done = 1
@@ -95,9 +105,9 @@ class Contexts:
         self.length = length
         # Weighted sums of short hashes give the hash of any stretch as a difference.
         short = _hashes(raw, 8)
-        weights = np.full(len(short), _MULTIPLIER).cumprod()
-        self.sums = np.concatenate([np.zeros(1, np.uint64), (short * weights).cumsum()])
-        self.back = np.full(len(short) + 1, _INVERSE).cumprod()
+        size = 1 << len(short).bit_length()
+        self.sums = np.concatenate([np.zeros(1, np.uint64), (short * _powers(_MULTIPLIER, size)[: len(short)]).cumsum()])
+        self.back = _powers(_INVERSE, size)
 
     def _digest(self, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Hash of the bytes from ``first`` to ``last`` and of where ``at`` lies in them."""
@@ -159,13 +169,12 @@ def shared_stretches(
     return back, ahead
 
 
-def _ranges(docs: DataFrame, length: int, crowded: list[np.ndarray]) -> DataFrame:
-    """Ranges of strings around all anchors, or around those in ``crowded``.
+def _anchor_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """Ranges of all strings around each anchor of the texts.
 
-    ``crowded`` lists keys that too many contexts share, for whole contexts
-    first, then for their parts, and so on; the result holds the parts of the last.
     Returns ``doc_id, place, low, high``; ``key``, which ranges have in common
-    if they can share a string; and ``node``, which they have in common if they are equal.
+    if they can share a string; ``node``, which they have in common if they are
+    equal; and ``single``, whether it is still open if the range is a repeat.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,60 +183,115 @@ def _ranges(docs: DataFrame, length: int, crowded: list[np.ndarray]) -> DataFram
             at, keys = anchors(raw, bounds, length)
             if not len(at):
                 continue
-            contexts = Contexts(raw, length)
             text = np.searchsorted(bounds, at, "right") - 1
             low, high = np.zeros(len(at), np.int64), np.full(len(at), length - ANCHOR)
-            for known in crowded:
-                kept = np.flatnonzero(np.isin(keys, known))
-                at, text, low, high = at[kept], text[kept], low[kept], high[kept]
-                rows, low, high = contexts.parts(at, bounds[text], bounds[text + 1], low, high)
-                at, text = at[rows], text[rows]
-                keys = contexts.common(at, low, high)
-            nodes = contexts.whole(at, bounds[text], bounds[text + 1], low, high)
+            nodes = Contexts(raw, length).whole(at, bounds[text], bounds[text + 1], low, high)
+            doc_id, single = batch["doc_id"].take(pa.array(text)), np.ones(len(at), bool)
+            yield _range_batch(doc_id, at - bounds[text], low, high, keys, nodes, single)
+
+    return docs.mapInArrow(find, _RANGE)
+
+
+def _part_ranges(contexts: DataFrame, length: int) -> DataFrame:
+    """The parts of ranges, in the columns of ``_anchor_ranges``.
+
+    ``contexts`` has ``doc_id, place, low, high, single``, and in ``around``
+    the bytes around ``place`` that any string with the anchor there holds.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1000):
+            if not batch.num_rows:
+                continue
+            raw, bounds = _joined(batch["around"])
+            place = batch["place"].to_numpy()
+            at = bounds[:-1] + np.minimum(place, length - ANCHOR)
+            found = Contexts(raw, length)
+            rows, low, high = found.parts(
+                at, bounds[:-1], bounds[1:], batch["low"].to_numpy(), batch["high"].to_numpy()
+            )
+            at = at[rows]
+            keys = found.common(at, low, high)
+            nodes = found.whole(at, bounds[rows], bounds[rows + 1], low, high)
+            single = batch["single"].to_numpy(zero_copy_only=False)[rows]
+            yield _range_batch(batch["doc_id"].take(pa.array(rows)), place[rows], low, high, keys, nodes, single)
+
+    return contexts.mapInArrow(cut, _RANGE)
+
+
+def _range_batch(doc_id: pa.Array, place, low, high, keys, nodes, single) -> pa.RecordBatch:
+    columns = map(pa.array, (place, low, high, keys.view(np.int64), nodes.view(np.int64), single))
+    return pa.RecordBatch.from_arrays([doc_id, *columns], ["doc_id", "place", "low", "high", "key", "node", "single"])
+
+
+def _told_apart(ranges: DataFrame) -> DataFrame:
+    """Ranges that are equal to others, and one of each kind that may share a string with others.
+
+    Adds ``repeat``, whether the whole range is newly found to be equal to
+    another; ``first``, true for one of equal ranges; and ``kinds``, the number
+    of different ones with the same key.  ``single`` stays true where only some
+    of the strings can still be repeats.
+    """
+    equal = Window.partitionBy("key", "node")
+    folder = new_run_dir(ranges.sparkSession, "repeats")
+    (
+        ranges.repartition("key")
+        .withColumn("copies", F.count("*").over(equal))
+        .withColumn("first", F.row_number().over(equal.orderBy("doc_id", "place")) == 1)
+        .withColumn("kinds", F.count_if("first").over(Window.partitionBy("key")))
+        .withColumn("repeat", F.expr("single AND copies > 1"))
+        .withColumn("single", F.expr("single AND copies = 1"))
+        .where("repeat OR kinds > 1 AND first")
+        .drop("node", "copies")
+        .write.parquet(folder, compression="zstd")
+    )
+    return ranges.sparkSession.read.parquet(folder)
+
+
+def _contexts(ranges: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, place, low, high, key, single`` of ranges, with the bytes that they hold as ``around``."""
+    row = F.struct("place", "low", "high", "key", "single")
+    by_document = ranges.groupBy("doc_id").agg(F.collect_list(row).alias("wanted"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 100):
+            rows = pa.StructArray.flatten(batch["wanted"].flatten())
+            texts = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
+            raw = [(text or "").encode() for text in batch["text"].to_pylist()]
+            place, low, high = (column.to_numpy() for column in rows[:3])
+            starts, ends = np.maximum(place - high, 0), place - low + length
+            around = [raw[i][a:b] for i, a, b in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].take(pa.array(text)),
-                    *map(pa.array, (at - bounds[text], low, high, keys.view(np.int64), nodes.view(np.int64))),
-                ],
-                ["doc_id", "place", "low", "high", "key", "node"],
+                [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(around, pa.binary())],
+                ["doc_id", "place", "low", "high", "key", "single", "around"],
             )
 
-    return docs.mapInArrow(find, "doc_id bigint, place bigint, low bigint, high bigint, key bigint, node bigint")
+    columns = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, single boolean, around binary"
+    return by_document.join(docs, "doc_id").mapInArrow(cut, columns)
 
 
 def _shared_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges that are equal to others, and one of each kind that may share a string with others.
+    """Ranges that are repeats, and those that are still to be compared, told by ``compared``.
 
-    Adds ``copies``, the number of equal ranges, and ``kinds``, the number of
-    different ones with the same key: ``TOGETHER`` at most where they are still to be compared.
+    At most ``TOGETHER`` of the latter have the same key.  Where more contexts
+    share an anchor, they are read from the texts once, one of each kind, and
+    their parts are told apart until no key has too many.
     """
     spark = docs.sparkSession
-    equal = Window.partitionBy("key", "node")
-    crowded: list[np.ndarray] = []
-    found = []
+    ranges = _told_apart(_anchor_ranges(docs, length))
+    found = ranges
+    folder = None
     while True:
-        folder = new_run_dir(spark, "repeats")
-        (
-            _ranges(docs, length, crowded)
-            .repartition("key")
-            .withColumn("copies", F.count("*").over(equal))
-            .withColumn("first", F.row_number().over(equal.orderBy("doc_id", "place")) == 1)
-            .withColumn("kinds", F.count_if("first").over(Window.partitionBy("key")))
-            .where("copies > 1 OR kinds > 1 AND first")
-            .drop("node")
-            .write.parquet(folder, compression="zstd")
-        )
-        ranges = spark.read.parquet(folder)
-        found.append(ranges.withColumn("compared", F.expr(f"first AND kinds BETWEEN 2 AND {TOGETHER}")))
-        # Each of these keys stands for more than TOGETHER contexts, so they are few.
-        keys = ranges.where(F.col("kinds") > TOGETHER).select("key").distinct().toArrow()["key"].to_numpy()
-        if not len(keys):
-            break
-        crowded = [*crowded, keys.view(np.uint64)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+        crowded = ranges.where(F.col("first") & (F.col("kinds") > TOGETHER))
+        if crowded.isEmpty():
+            return found.withColumn("compared", F.expr(f"first AND kinds BETWEEN 2 AND {TOGETHER}"))
+        if folder is None:
+            folder = new_run_dir(spark, "repeats")
+            around = _contexts(crowded, docs, length).select("doc_id", "place", "around")
+            around.write.parquet(folder, compression="zstd")
+        contexts = crowded.join(spark.read.parquet(folder), ["doc_id", "place"])
+        ranges = _told_apart(_part_ranges(contexts.select("doc_id", "place", "low", "high", "single", "around"), length))
+        found = found.unionByName(ranges)
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -239,26 +303,11 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     ranges = _shared_ranges(docs, length)
-    whole = ranges.where("copies > 1").select(
+    whole = ranges.where("repeat").select(
         "doc_id",
         F.greatest(F.col("place") - F.col("high"), F.lit(0)).alias("start"),
         (F.col("place") - F.col("low") + length).alias("end"),
     )
-    row = F.struct("place", "low", "high", "key", (F.col("copies") == 1).alias("single"))
-    by_document = ranges.where("compared").groupBy("doc_id").agg(F.collect_list(row).alias("wanted"))
-
-    def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 100):
-            rows = pa.StructArray.flatten(batch["wanted"].flatten())
-            texts = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
-            raw = [(text or "").encode() for text in batch["text"].to_pylist()]
-            place, low, high = (column.to_numpy() for column in rows[:3])
-            starts, ends = np.maximum(place - high, 0), place - low + length
-            around = [raw[i][a:b] for i, a, b in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(around, pa.binary())],
-                ["doc_id", "place", "low", "high", "key", "single", "around"],
-            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(in_slices(batches, 1000), ("key",)):
@@ -276,12 +325,20 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                 ["doc_id", "start", "end"],
             )
 
-    columns = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, single boolean, around binary"
-    texts = by_document.join(docs, "doc_id").mapInArrow(cut_contexts, columns)
+    texts = _contexts(ranges.where("compared"), docs, length)
     partly = gather_groups(texts, ("key",)).mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
     return whole.unionByName(partly)
 
 
+def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of texts in order, with those of one text that overlap or touch as one."""
+    order = np.lexsort((start, text))
+    text, start, end = text[order], start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] > end[:-1])
+    return text[new], start[new], end[np.append(new[1:], True)[: len(new)]]
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every document without the passages that ``repeated_passages`` finds.
 
@@ -292,28 +349,36 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     one are left out, and so are other columns.
     """
     places = repeated_passages(docs, length).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("places")
+        F.collect_list(F.struct("start", "end")).alias("places")
     )
 
     @arrow_udf("struct<n_bytes: bigint, removed: array<struct<start: bigint, end: bigint>>, kept: binary, text: string>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = []
-        for text, spans in zip(texts.to_pylist(), places.to_pylist(), strict=True):
-            raw = (text or "").encode()
-            removed: list[dict[str, int]] = []
-            for start, end in sorted((s["start"], min(s["end"], len(raw))) for s in spans or ()):
-                if removed and start <= removed[-1]["end"]:
-                    removed[-1]["end"] = max(end, removed[-1]["end"])
-                else:
-                    removed.append({"start": start, "end": end})
-            edges = [0, *(x for span in removed for x in span.values()), len(raw)]
-            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            # A cut may split a character; the text leaves out what remains of it.
-            text = kept.decode(errors="ignore")
-            rows.append({"n_bytes": len(raw), "removed": removed, "kept": kept, "text": text})
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        fields = {"n_bytes": pa.int64(), "removed": pa.list_(span), "kept": pa.binary(), "text": pa.string()}
-        return pa.array(rows, pa.struct(list(fields.items())))
+        raw, bounds = _joined(texts)
+        text = np.repeat(np.arange(len(texts)), places.value_lengths().fill_null(0).to_numpy())
+        start, end = (np.asarray(column) for column in places.flatten().flatten())
+        text, start, end = _merged(text, bounds[text] + start, np.minimum(bounds[text] + end, bounds[text + 1]))
+        # What is kept lies between the stretches of all texts in a row.
+        edges = np.concatenate([[0], np.column_stack([start, end]).ravel(), [len(raw)]])
+        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        gone = np.bincount(text, end - start, len(texts)).astype(np.int64)
+        kept_bounds = np.append(0, np.cumsum(np.diff(bounds) - gone)).tolist()
+        all_kept = raw[stays].tobytes()
+        kept = [all_kept[a:b] for a, b in pairwise(kept_bounds)]
+        span = pa.StructArray.from_arrays(
+            [pa.array(start - bounds[text]), pa.array(end - bounds[text])], ["start", "end"]
+        )
+        firsts = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(np.diff(bounds)),
+                pa.ListArray.from_arrays(pa.array(firsts), span),
+                pa.array(kept, pa.binary()),
+                # A cut may split a character; the text leaves out what remains of it.
+                pa.array([part.decode(errors="ignore") for part in kept], pa.string()),
+            ],
+            ["n_bytes", "removed", "kept", "text"],
+        )
 
     return (
         docs.where("doc_id IS NOT NULL")

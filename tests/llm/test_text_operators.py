@@ -170,6 +170,19 @@ def test_contexts_of_a_common_phrase_are_not_paired(spark, monkeypatch):
     assert 0 < ranges[1] <= 5 * ranges[0]
 
 
+def test_passages_around_a_common_phrase_are_found_once(spark, monkeypatch):
+    rng = random.Random(6)
+    # Made up: texts that share a phrase, and each of them twice.
+    phrase = "".join(rng.choice("abcdefg ") for _ in range(150))
+    texts = ["".join(rng.choices("hijklm ", k=300)) + phrase + "".join(rng.choices("nopqrs ", k=300)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    found = []
+    for together in (500, 4):
+        monkeypatch.setattr(repeats, "TOGETHER", together)
+        found.append(sorted(map(tuple, repeats.repeated_passages(docs).collect())))
+    assert found[0] == found[1] != []
+
+
 @pytest.mark.parametrize("together", [500, 3])
 def test_removed_lines_equal_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(lines, "TOGETHER", together)
