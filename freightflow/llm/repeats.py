@@ -9,8 +9,9 @@ hold the anchor, which differ in how far back of it they start.  Contexts that
 are equal throughout are repeats as a whole and are counted, not compared.  For
 the others the range of starts is cut into parts.  What all strings of a part
 have in common tells which contexts can share one of them, and these are cut
-further until they are equal throughout or alone.  So the work grows with the
-number of contexts, not with its square.
+further until they are equal throughout or alone.  Every shared anchor is
+treated alike, whether few or very many contexts hold it, so the work grows
+with the number of contexts.
 """
 
 from __future__ import annotations
@@ -26,17 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from freightflow.llm.bpe import in_slices
-from freightflow.llm.groups import gather_groups, whole_groups
 from freightflow.session import new_run_dir
 
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Different contexts of a string that one task compares.  Of more, the parts are told apart first.
+#: Contexts that a task cuts into parts at a time.
 TOGETHER = 5000
 #: Parts into which a range of starts is cut.
 PARTS = 4
+#: Starts of a range up to which it carries the bytes by which its strings differ.
+CARRIED = 16
 
-_RANGE = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, node bigint, single boolean"
+_RANGE = (
+    "doc_id bigint, place bigint, low bigint, high bigint, key bigint, node bigint, single boolean, around binary"
+)
 
 _BYTE_HASHES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -136,45 +140,13 @@ class Contexts:
         return rows, lows[rows, part], highs[rows, part]
 
 
-def shared_stretches(
-    raw: np.ndarray, bounds: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """How far the strings that other contexts hold too reach back and ahead of ``at``.
-
-    Each context is a text of its own in ``raw``.  All its repeats hold the
-    bytes at ``at``, so together they are one stretch; without any, both are 0.
-    """
-    contexts = Contexts(raw, length)
-    back, ahead = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-    own = np.arange(len(at))
-    while len(own):
-        rows, low, high = contexts.parts(at[own], bounds[own], bounds[own + 1], low, high)
-        own = own[rows]
-        place, begin, end = at[own], bounds[own], bounds[own + 1]
-        common = contexts.common(place, low, high)
-        whole = contexts.whole(place, begin, end, low, high)
-        order = np.lexsort((whole, common))
-        new_common = np.diff(common[order], prepend=0) != 0
-        new_common[:1] = True
-        new_whole = new_common | (np.diff(whole[order], prepend=0) != 0)
-        copies = ~new_whole | ~np.append(new_whole[1:], True)
-        equal = order[copies]
-        np.maximum.at(back, own[equal], place[equal] - np.maximum(place - high, begin)[equal])
-        np.maximum.at(ahead, own[equal], np.minimum(length - low, end - place)[equal])
-        # Go on with one of equal parts, where others share some of it.
-        group = np.cumsum(new_common) - 1
-        mixed = np.bincount(group, new_whole) > 1 if len(group) else np.empty(0, bool)
-        rest = np.sort(order[new_whole & mixed[group]])
-        own, low, high = own[rest], low[rest], high[rest]
-    return back, ahead
-
-
 def _anchor_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Ranges of all strings around each anchor of the texts.
 
     Returns ``doc_id, place, low, high``; ``key``, which ranges have in common
-    if they can share a string; ``node``, which they have in common if they are
-    equal; and ``single``, whether it is still open if the range is a repeat.
+    if they can share a string; ``node``, which they have in common with a
+    range of the same key if they are equal; ``single``, whether it is still
+    open if the range is a repeat; and ``around``, null or the bytes for ``_parts``.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,106 +164,122 @@ def _anchor_ranges(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, _RANGE)
 
 
-def _part_ranges(contexts: DataFrame, length: int) -> DataFrame:
+def _range_batch(doc_id: pa.Array, place, low, high, keys, nodes, single, around: pa.Array | None = None) -> pa.RecordBatch:
+    columns = map(pa.array, (place, low, high, keys.view(np.int64), nodes.view(np.int64), single))
+    around = pa.nulls(len(place), pa.binary()) if around is None else around
+    return pa.RecordBatch.from_arrays(
+        [doc_id, *columns, around], ["doc_id", "place", "low", "high", "key", "node", "single", "around"]
+    )
+
+
+def _parts(
+    batches: Iterator[pa.RecordBatch], length: int, carried: int | None, together: int
+) -> Iterator[pa.RecordBatch]:
     """The parts of ranges, in the columns of ``_anchor_ranges``.
 
-    ``contexts`` has ``doc_id, place, low, high, single``, and in ``around``
-    the bytes around ``place`` that any string with the anchor there holds.
+    ``around`` holds the bytes of all strings of a range.  Ranges with the same
+    key need not compare what all their strings have in common, so most of that
+    may be left out: ``length`` is what remains of a string.  With ``carried``,
+    the parts get such bytes too, shortened to strings of that length.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1000):
-            if not batch.num_rows:
-                continue
-            raw, bounds = _joined(batch["around"])
-            place = batch["place"].to_numpy()
-            at = bounds[:-1] + np.minimum(place, length - ANCHOR)
-            found = Contexts(raw, length)
-            rows, low, high = found.parts(
-                at, bounds[:-1], bounds[1:], batch["low"].to_numpy(), batch["high"].to_numpy()
+    for batch in in_slices(batches, together):
+        if not batch.num_rows:
+            continue
+        raw, bounds = _joined(batch["around"])
+        place, low, high = (batch[name].to_numpy() for name in ("place", "low", "high"))
+        at = bounds[:-1] + np.minimum(place, high)
+        contexts = Contexts(raw, length)
+        rows, low, high = contexts.parts(at, bounds[:-1], bounds[1:], low, high)
+        at, begin, end = at[rows], bounds[rows], bounds[rows + 1]
+        keys = batch["key"].to_numpy().view(np.uint64)[rows] + contexts.common(at, low, high)
+        nodes = contexts.whole(at, begin, end, low, high)
+        around = None
+        if carried:
+            text = raw.tobytes()
+            edges = (
+                np.maximum(at - high, begin),
+                at - high + carried,
+                at - high + length,
+                np.minimum(at - low + length, end),
             )
-            at = at[rows]
-            keys = found.common(at, low, high)
-            nodes = found.whole(at, bounds[rows], bounds[rows + 1], low, high)
-            single = batch["single"].to_numpy(zero_copy_only=False)[rows]
-            yield _range_batch(batch["doc_id"].take(pa.array(rows)), place[rows], low, high, keys, nodes, single)
-
-    return contexts.mapInArrow(cut, _RANGE)
-
-
-def _range_batch(doc_id: pa.Array, place, low, high, keys, nodes, single) -> pa.RecordBatch:
-    columns = map(pa.array, (place, low, high, keys.view(np.int64), nodes.view(np.int64), single))
-    return pa.RecordBatch.from_arrays([doc_id, *columns], ["doc_id", "place", "low", "high", "key", "node", "single"])
+            edges = zip(*(edge.tolist() for edge in edges), strict=True)
+            around = pa.array([text[a:b] + text[c:d] for a, b, c, d in edges], pa.binary())
+        single = batch["single"].to_numpy(zero_copy_only=False)[rows]
+        yield _range_batch(batch["doc_id"].take(pa.array(rows)), place[rows], low, high, keys, nodes, single, around)
 
 
 def _told_apart(ranges: DataFrame) -> DataFrame:
     """Ranges that are equal to others, and one of each kind that may share a string with others.
 
     Adds ``repeat``, whether the whole range is newly found to be equal to
-    another; ``first``, true for one of equal ranges; and ``kinds``, the number
-    of different ones with the same key.  ``single`` stays true where only some
-    of the strings can still be repeats.
+    another, and ``mixed``, whether its parts are still to be told apart.
+    ``single`` stays true where only some of the strings can still be repeats.
     """
-    equal = Window.partitionBy("key", "node")
+    equal = Window.partitionBy("key", "node").orderBy("doc_id", "place")
+    every = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_key = Window.partitionBy("key")
     folder = new_run_dir(ranges.sparkSession, "repeats")
     (
         ranges.repartition("key")
-        .withColumn("copies", F.count("*").over(equal))
-        .withColumn("first", F.row_number().over(equal.orderBy("doc_id", "place")) == 1)
-        .withColumn("kinds", F.count_if("first").over(Window.partitionBy("key")))
-        .withColumn("repeat", F.expr("single AND copies > 1"))
-        .withColumn("single", F.expr("single AND copies = 1"))
-        .where("repeat OR kinds > 1 AND first")
-        .drop("node", "copies")
+        .withColumns({"copies": F.count("*").over(every), "first": F.row_number().over(equal) == 1})
+        .withColumns({"repeat": F.expr("single AND copies > 1"), "single": F.expr("single AND copies = 1")})
+        .withColumns({"kinds": F.count_if("first").over(same_key), "open": F.bool_or("single").over(same_key)})
+        .withColumn("mixed", F.expr("first AND kinds > 1 AND open"))
+        .where("repeat OR mixed")
+        .withColumn("around", F.expr("IF(mixed, around, NULL)"))
+        .drop("node", "copies", "first", "kinds", "open")
         .write.parquet(folder, compression="zstd")
     )
     return ranges.sparkSession.read.parquet(folder)
 
 
-def _contexts(ranges: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, place, low, high, key, single`` of ranges, with the bytes that they hold as ``around``."""
-    row = F.struct("place", "low", "high", "key", "single")
-    by_document = ranges.groupBy("doc_id").agg(F.collect_list(row).alias("wanted"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 100):
-            rows = pa.StructArray.flatten(batch["wanted"].flatten())
-            texts = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
-            raw = [(text or "").encode() for text in batch["text"].to_pylist()]
-            place, low, high = (column.to_numpy() for column in rows[:3])
-            starts, ends = np.maximum(place - high, 0), place - low + length
-            around = [raw[i][a:b] for i, a, b in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(around, pa.binary())],
-                ["doc_id", "place", "low", "high", "key", "single", "around"],
-            )
-
-    columns = "doc_id bigint, place bigint, low bigint, high bigint, key bigint, single boolean, around binary"
-    return by_document.join(docs, "doc_id").mapInArrow(cut, columns)
+def _with_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The ranges that are ``wanted`` of each text, with the bytes of their strings as ``around``."""
+    for batch in in_slices(batches, 100):
+        rows = pa.StructArray.flatten(batch["wanted"].flatten())
+        texts = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
+        raw = [(text or "").encode() for text in batch["text"].to_pylist()]
+        place, low, high = (column.to_numpy() for column in rows[:3])
+        starts, ends = np.maximum(place - high, 0), place - low + length
+        around = [raw[i][a:b] for i, a, b in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].take(pa.array(texts)), *rows, pa.array(around, pa.binary())],
+            ["doc_id", "place", "low", "high", "key", "single", "around"],
+        )
 
 
 def _shared_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges that are repeats, and those that are still to be compared, told by ``compared``.
+    """All ranges that ``_told_apart`` finds, from whole contexts down to single strings.
 
-    At most ``TOGETHER`` of the latter have the same key.  Where more contexts
-    share an anchor, they are read from the texts once, one of each kind, and
-    their parts are told apart until no key has too many.
+    Wide ranges are cut where their texts are read.  Narrow ones carry the few
+    bytes that matter, which spares reading the texts again.
     """
-    spark = docs.sparkSession
-    ranges = _told_apart(_anchor_ranges(docs, length))
-    found = ranges
-    folder = None
-    while True:
-        crowded = ranges.where(F.col("first") & (F.col("kinds") > TOGETHER))
-        if crowded.isEmpty():
-            return found.withColumn("compared", F.expr(f"first AND kinds BETWEEN 2 AND {TOGETHER}"))
-        if folder is None:
-            folder = new_run_dir(spark, "repeats")
-            around = _contexts(crowded, docs, length).select("doc_id", "place", "around")
-            around.write.parquet(folder, compression="zstd")
-        contexts = crowded.join(spark.read.parquet(folder), ["doc_id", "place"])
-        ranges = _told_apart(_part_ranges(contexts.select("doc_id", "place", "low", "high", "single", "around"), length))
+    together = TOGETHER
+    found = ranges = _told_apart(_anchor_ranges(docs, length))
+    starts, size = length - ANCHOR + 1, length
+    while starts > 1:
+        mixed = ranges.where("mixed")
+        if mixed.isEmpty():
+            break
+        starts = -(-starts // PARTS)
+        # The hashes take at least 8 bytes that all strings have in common.
+        carried = starts + 7 if 1 < starts <= CARRIED else None
+        if size == length:
+            wanted = F.collect_list(F.struct("place", "low", "high", "key", "single")).alias("wanted")
+            rows = mixed.groupBy("doc_id").agg(wanted).join(docs, "doc_id")
+
+            def cut(batches: Iterator[pa.RecordBatch], carried=carried) -> Iterator[pa.RecordBatch]:
+                return _parts(_with_bytes(batches, length), length, carried, together)
+        else:
+            rows = mixed
+
+            def cut(batches: Iterator[pa.RecordBatch], size=size, carried=carried) -> Iterator[pa.RecordBatch]:
+                return _parts(batches, size, carried, together)
+
+        ranges = _told_apart(rows.mapInArrow(cut, _RANGE))
         found = found.unionByName(ranges)
+        size = carried or size
+    return found.drop("around")
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -302,33 +290,12 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     ``length`` bytes.  Both places may lie in one document.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    ranges = _shared_ranges(docs, length)
-    whole = ranges.where("repeat").select(
+    return _shared_ranges(docs, length).where("repeat").select(
         "doc_id",
         F.greatest(F.col("place") - F.col("high"), F.lit(0)).alias("start"),
         (F.col("place") - F.col("low") + length).alias("end"),
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(in_slices(batches, 1000), ("key",)):
-            raw, bounds = _joined(table["around"].combine_chunks())
-            place, low, high = (table[name].to_numpy() for name in ("place", "low", "high"))
-            at = bounds[:-1] + np.minimum(place, high)
-            back, ahead = shared_stretches(raw, bounds, at, low, high, length)
-            rows = np.flatnonzero(table["single"].to_numpy() & (ahead > 0))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(table["doc_id"].to_numpy()[rows]),
-                    pa.array((place - back)[rows]),
-                    pa.array((place + ahead)[rows]),
-                ],
-                ["doc_id", "start", "end"],
-            )
-
-    texts = _contexts(ranges.where("compared"), docs, length)
-    partly = gather_groups(texts, ("key",)).mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
-    return whole.unionByName(partly)
-
 
 def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of texts in order, with those of one text that overlap or touch as one."""

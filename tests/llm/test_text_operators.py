@@ -183,6 +183,23 @@ def test_passages_around_a_common_phrase_are_found_once(spark, monkeypatch):
     assert found[0] == found[1] != []
 
 
+def test_work_on_a_common_phrase_grows_with_its_places(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", 8)
+    rng = random.Random(7)
+    # Made up: one phrase a little too short to be removed, in surroundings of its own each time.
+    phrase = "".join(rng.choice("abcdefg ") for _ in range(190))
+    texts = []
+    for mark in map(chr, range(65, 95)):
+        before, after = "".join(rng.choices("hijklm ", k=300)), "".join(rng.choices("nopqrs ", k=300))
+        texts.append(before + mark + phrase + mark + after)
+    ranges = []
+    for n in (6, 30):
+        docs = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string")
+        ranges.append(repeats._shared_ranges(docs, 200).count())
+        assert repeats.repeated_passages(docs).isEmpty()
+    assert 0 < ranges[1] <= 5 * ranges[0]
+
+
 @pytest.mark.parametrize("together", [500, 3])
 def test_removed_lines_equal_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(lines, "TOGETHER", together)
