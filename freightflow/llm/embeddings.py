similar_embeddings: stop hashing vectors once their buckets are decided

Symptom: Finding near-duplicate embeddings took far more Python CPU than hashing and comparing the vectors needs, and more per GB as the table grew.
Evidence: A profile of the group comparison spent about half its time looking up the buckets of every link in all 12 tables, in both directions, and a quarter hashing the same vectors again for all tables.
Fix: Links are looked up table by table, once per pair, and leave as soon as their vectors share a bucket. The Hadamard transform adds long rows, and vectors are scaled once per batch instead of once per group. Buckets, links and groups stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 482 -> 313 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 128 -> 128 MB; at 6 GB of input CPU 5128 -> 1444 s, shuffle 13.90 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 5338 -> 566 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 474 -> 27 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -11,9 +11,11 @@ precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from freightflow.llm.components import connected_components
 from freightflow.llm.groups import (
     comparable_groups,
     gather_groups,
+    group_bounds,
     linked_to_smallest,
     whole_groups,
 )
@@ -28,57 +31,91 @@ from freightflow.session import materialize
 
 #: Vectors of a bucket that are compared as one group.
 TOGETHER = 1_000
+#: Vectors that are hashed at a time.
+HASHED_TOGETHER = 500
+#: Links whose buckets are looked up at a time, roughly.
+LINKS_TOGETHER = 100_000
 
 
 def fast_hadamard(x: np.ndarray) -> np.ndarray:
-    """The Hadamard transform of each row; the width is a power of two."""
-    n, width = x.shape
+    """The Hadamard transform of each column; the height is a power of two."""
+    height, n = x.shape
     step = 1
-    while step < width:
-        pairs = x.reshape(n, width // (2 * step), 2, step)
-        x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2)
-        x = x.reshape(n, width)
+    while step < height:
+        pairs = x.reshape(height // (2 * step), 2, step, n)
+        x = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], 1).reshape(height, n)
         step *= 2
     return x
 
 
-def buckets(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
-    """Buckets of each row per table: its own first, then the nearest others.
+def buckets(vectors: np.ndarray, table: int, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
+    """Buckets of each vector in one of the tables: a row of their own, then rows of the nearest others.
 
     A further bucket replaces one of the ``hashes`` by its second choice.
     """
     n, width = vectors.shape
     wide = 1 << max(width - 1, 1).bit_length()
-    padded = np.zeros((n, wide))
-    padded[:, :width] = vectors
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, hashes, 3, wide))
-    out = np.empty((n, tables, 1 + hashes), np.int64)
-    # Vectors of another width never share a bucket.
-    rows = np.arange(n)
-    for table in range(tables):
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, hashes, 3, wide, 1))[table]
+    out = np.empty((1 + hashes, n), np.int64)
+    for at in range(0, n, HASHED_TOGETHER):
+        part = vectors[at : at + HASHED_TOGETHER]
+        # One vector a column, so that every step adds long rows.
+        padded = np.zeros((wide, len(part)))
+        padded[:width] = part.T
+        columns = np.arange(len(part))
         best, second = [], []
-        for flips in signs[table]:
+        for flips in signs:
             rotated = padded
             for flip in flips:
                 rotated = fast_hadamard(rotated * flip)
             size = np.abs(rotated)
             for choices in (best, second):
-                axis = size.argmax(1)
-                choices.append(2 * axis + (rotated[rows, axis] < 0))
-                size[rows, axis] = -1
+                axis = size.argmax(0)
+                choices.append(2 * axis + (rotated[axis, columns] < 0))
+                size[axis, columns] = -1
         for probe in range(1 + hashes):
-            name = np.full(n, width * tables + table, np.int64)
+            # Vectors of another width never share a bucket.
+            name = np.full(len(part), width * tables + table, np.int64)
             for i in range(hashes):
                 name = name * 2 * wide + (second if probe == i + 1 else best)[i]
-            out[:, table, probe] = name
+            out[probe, at : at + len(part)] = name
     return out
 
 
-def _scaled(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one width, each divided by its largest component so that squares stay finite."""
-    flat = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    vectors = flat.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-    return vectors / np.abs(vectors).max(1, keepdims=True)
+def _by_width(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBatch | pa.Table, np.ndarray]]:
+    """The rows of each width of ``embedding``, with their vectors.
+
+    Each vector is divided by its largest component so that squares stay finite.
+    """
+    widths = np.asarray(pc.list_value_length(rows["embedding"]))
+    for width in np.unique(widths):
+        same = rows.filter(pa.array(widths == width))
+        vectors = np.asarray(pc.list_flatten(same["embedding"])).reshape(-1, width)
+        yield same, vectors / np.abs(vectors).max(1, keepdims=True)
+
+
+def first_shared(vectors: np.ndarray, i: np.ndarray, j: np.ndarray, tables: int, hashes: int) -> np.ndarray:
+    """The first bucket that the vectors ``i`` and ``j`` share, pair by pair.
+
+    Most close pairs meet in one of the first tables, so a table is only
+    hashed for vectors of pairs that have not met yet.
+    """
+    none = np.iinfo(np.int64).max
+    first = np.full(len(i), none)
+    apart = np.arange(len(i))
+    names = np.empty((1 + hashes, len(vectors)), np.int64)
+    for table in range(tables):
+        one, two = i[apart], j[apart]
+        needed = np.zeros(len(vectors), bool)
+        needed[one] = needed[two] = True
+        names[:, needed] = buckets(vectors[needed], table, tables, hashes)
+        one, two = names[:, one], names[:, two]
+        shared = np.logical_or.reduce([one == name for name in two])
+        first[apart] = np.where(shared, one, none).min(0)
+        apart = apart[first[apart] == none]
+        if not len(apart):
+            break
+    return first
 
 
 def near_duplicates(
@@ -108,53 +145,58 @@ def near_duplicates(
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths = batch["embedding"].value_lengths().to_numpy(zero_copy_only=False)
-            for width in np.unique(widths):
-                same = batch.filter(pa.array(widths == width))
-                names = buckets(_scaled(same["embedding"]), tables, hashes).reshape(same.num_rows, -1)
-                nodes = np.repeat(same["node"].to_numpy(), names.shape[1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.ravel()), pa.array(nodes)], ["key", "node"]
-                )
+            for same, vectors in _by_width(batch):
+                names = np.concatenate([buckets(vectors, table, tables, hashes) for table in range(tables)])
+                # All buckets of a vector next to each other, which compress best.
+                nodes = np.repeat(np.asarray(same["node"]), len(names))
+                yield pa.RecordBatch.from_arrays([pa.array(names.T.ravel()), pa.array(nodes)], ["key", "node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches):
-            found = []
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                vectors = _scaled(table["embedding"].slice(start, end - start))
-                unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                linked = unit @ unit.T >= threshold
-                np.fill_diagonal(linked, False)
-                rows = np.flatnonzero(linked.any(1))
-                if len(rows):
-                    found.append((start + rows, linked[np.ix_(rows, rows)]))
-            if not found:
+        for rows, _ in whole_groups(batches):
+            for same, vectors in _by_width(rows):
+                yield linked_rows(same, vectors)
+
+    def linked_rows(rows: pa.Table, vectors: np.ndarray) -> pa.RecordBatch:
+        """Every row with links in its group: the smallest node that it reaches there, and its new links."""
+        key, node, copies, block, low, high = (
+            np.asarray(rows[c]) for c in ("key", "node", "copies", "block", "low", "high")
+        )
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        smallest, links = node.copy(), np.zeros(len(node), np.int64)
+        found, held, n_held = [], [], 0
+
+        def count_held() -> None:
+            """Count each link in the first bucket that its two vectors share."""
+            i, j = (np.concatenate(ends) for ends in zip(*held, strict=True))
+            once = first_shared(vectors, i, j, tables, hashes) == key[i]
+            once &= (block[i] != block[j]) | (low[i] == high[i])
+            i, j = i[once], j[once]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+
+        for start, end in pairwise(group_bounds(rows).tolist()):
+            group = unit[start:end]
+            linked = group @ group.T >= threshold
+            np.fill_diagonal(linked, False)
+            if not linked.any():
                 continue
-            # Few rows link, and only theirs need the names of their buckets.
-            own = table.take(pa.array(np.concatenate([rows for rows, _ in found])))
-            names = named(own["embedding"].combine_chunks())
-            columns = ("key", "node", "copies", "block", "low", "high")
-            key, node, copies, block, low, high = (np.asarray(own[c]) for c in columns)
-            start = 0
-            for rows, linked in found:
-                group = slice(start, start := start + len(rows))
-                i, j = np.nonzero(linked)
-                once = _first_shared(names[group], i, j) == key[group][0]
-                once &= (block[group][i] != block[group][j]) | (low[group][0] == high[group][0])
-                links = np.bincount(i[once], copies[group][j[once]], len(rows)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (node[group], linked_to_smallest(node[group], linked), links)],
-                    ["a", "b", "links"],
-                )
-
-    def named(vectors: pa.Array) -> np.ndarray:
-        """Buckets of vectors whose widths may differ."""
-        widths = vectors.value_lengths().to_numpy(zero_copy_only=False)
-        names = np.empty((len(vectors), tables, 1 + hashes), np.int64)
-        for width in np.unique(widths):
-            same = widths == width
-            names[same] = buckets(_scaled(vectors.filter(pa.array(same))), tables, hashes)
-        return names
+            own = np.flatnonzero(linked.any(1))
+            linked = linked[np.ix_(own, own)]
+            own += start
+            smallest[own] = linked_to_smallest(node[own], linked)
+            found.append(own)
+            i, j = np.nonzero(np.triu(linked))
+            held.append((own[i], own[j]))
+            n_held += len(i)
+            if n_held >= LINKS_TOGETHER:
+                count_held()
+                held, n_held = [], 0
+        if held:
+            count_held()
+        own = np.concatenate(found) if found else np.empty(0, np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x[own]) for x in (node, smallest, links)], ["a", "b", "links"]
+        )
 
     keys = distinct.select("node", "embedding").mapInArrow(spread, "key bigint, node bigint")
     groups = gather_groups(comparable_groups(keys, TOGETHER).join(distinct, "node"))
@@ -177,14 +219,3 @@ def near_duplicates(
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
-
-
-def _first_shared(names: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The first bucket that the vectors ``i`` and ``j`` share, pair by pair."""
-    none = np.iinfo(np.int64).max
-    first = np.full(len(i), none)
-    for table in range(names.shape[1]):
-        one, two = names[i, table], names[j, table]
-        shared = (one[:, :, None] == two[:, None, :]).any(2)
-        first = np.minimum(first, np.where(shared, one, none).min(1))
-    return first

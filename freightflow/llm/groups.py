@@ -51,7 +51,7 @@ def whole_groups(
     for batch in batches:
         if not batch.num_rows:
             continue
-        bounds = _bounds(batch, keys)
+        bounds = group_bounds(batch, keys)
         if held and all(held[-1][k][-1].as_py() == batch[k][0].as_py() for k in keys):
             if len(bounds) == 2:
                 held.append(batch)
@@ -63,18 +63,18 @@ def whole_groups(
             held.append(batch.slice(0, cut))
         if held:
             table = pa.Table.from_batches(held).combine_chunks()
-            yield table, _bounds(table, keys)
+            yield table, group_bounds(table, keys)
         last = int(bounds[-2])
         if last > cut:
             table = pa.Table.from_batches([batch.slice(cut, last - cut)])
-            yield table, _bounds(table, keys)
+            yield table, group_bounds(table, keys)
         held = [batch.slice(max(last, cut))]
     if held:
         table = pa.Table.from_batches(held).combine_chunks()
-        yield table, _bounds(table, keys)
+        yield table, group_bounds(table, keys)
 
 
-def _bounds(rows: pa.RecordBatch | pa.Table, keys: tuple[str, ...]) -> np.ndarray:
+def group_bounds(rows: pa.RecordBatch | pa.Table, keys: tuple[str, ...] = GROUP) -> np.ndarray:
     """Start of each group, and the number of rows."""
     changes = np.zeros(rows.num_rows, bool)
     changes[0] = True

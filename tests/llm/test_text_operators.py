@@ -136,6 +136,35 @@ def test_embedding_links_equal_brute_force(spark):
     assert got[85].component_id == got[0].component_id
 
 
+def test_links_are_counted_once_across_blocks_widths_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TOGETHER", 4)
+    rng = np.random.default_rng(2)
+    rows = []
+    # Made up: ten close vectors of each width, then a row that comes twice and one without a vector.
+    for width in (16, 5):
+        close = rng.normal(size=width) + rng.normal(scale=1e-6, size=(10, width))
+        rows += [(len(rows) + i, vector) for i, vector in enumerate(close.tolist())]
+    rows += [rows[3], (20, None)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    expected = [(i, 10, 0, i == 0) for i in [*range(10), 3]] + [(i, 9, 10, i == 10) for i in range(10, 20)]
+    assert sorted(map(tuple, found.collect())) == sorted([*expected, (20, 0, 20, True)])
+
+
+def test_vectors_are_hashed_until_they_share_a_bucket(monkeypatch):
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=(200, 16))
+    vectors = np.concatenate([one, one + rng.normal(scale=0.1, size=one.shape)])
+    i, j = np.arange(200), np.arange(200, 400)
+    names = np.concatenate([embeddings.buckets(vectors, table, 12, 3) for table in range(12)])
+    shared = [set(names[:, a]) & set(names[:, b]) for a, b in zip(i, j)]
+    hashed = []
+    whole = embeddings.buckets
+    monkeypatch.setattr(embeddings, "buckets", lambda v, *rest: hashed.append(len(v)) or whole(v, *rest))
+    first = embeddings.first_shared(vectors, i, j, 12, 3)
+    assert first.tolist() == [min(s, default=np.iinfo(np.int64).max) for s in shared]
+    assert sum(hashed) < 3 * len(vectors)
+
+
 @pytest.mark.parametrize("together", [500, 3])
 def test_removed_passages_equal_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
