@@ -4,7 +4,7 @@ A text is cut at white space into chunks, each chunk into words, and every
 distinct word is merged once.  The merging keeps a contiguous array of parts
 and one of the ranks of adjacent parts per word: find the smallest rank, drop
 the boundary there, look up the two neighbouring ranks again, repeat.  Many
-short words advance together as the rows of one matrix; a word too long for
+short words advance together as the columns of one matrix; a word too long for
 that is merged with a heap, which stays fast for any length.
 
 Results equal those of the ``tokenizers`` library with
@@ -26,14 +26,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-#: Chunks that a worker remembers before it starts afresh.
+#: Chunks that a worker remembers before it forgets all but those that it needs next.
 REMEMBERED = 250_000
 #: Texts that are encoded together.
 TOGETHER = 500
 #: Widths of the matrices in which short words are merged.
 WIDTHS = (8, 12, 16, 32, 64)
-#: Rows of one such matrix.
-ROWS = 8_192
+#: Words in one such matrix.
+WORDS = 8_192
 NO_RANK = np.iinfo(np.int32).max
 
 # Below this code point the standard library's normalisation, lower-casing and
@@ -89,6 +89,10 @@ class WordBpe:
         self._pair_keys = keys[order]
         self._pair_ranks = order.astype(np.int32)
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], np.int32)
+        # Ranks of two bytes inside a word, and of the two at its end.
+        self._byte_ranks = np.stack(
+            [self._ranks(self._inner[:, None], second) for second in (self._inner, self._last)]
+        )
 
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self._special.items()}
         self._names = [names.get(i, "") for i in range(max(names) + 1)]
@@ -108,9 +112,11 @@ class WordBpe:
             [] if not t else WHITE_SPACE.split(t) if SEPARATORS.search(t) else t.split()
             for t in texts
         ]
+        new = set().union(*chunked)
         if len(self._chunks) > REMEMBERED:
-            self._chunks.clear()
-        new = set().union(*chunked) - self._chunks.keys()
+            # Frequent chunks are likely to be among those of any few texts.
+            self._chunks = {chunk: self._chunks[chunk] for chunk in new & self._chunks.keys()}
+        new = new - self._chunks.keys()
         new.discard("")
         self._chunks[""] = b""
         self._learn(list(new))
@@ -200,8 +206,8 @@ class WordBpe:
         for width in WIDTHS:
             fitting = np.flatnonzero((sizes > least) & (sizes <= width))
             least = width
-            for at in range(0, len(fitting), ROWS):
-                words = fitting[at : at + ROWS]
+            for at in range(0, len(fitting), WORDS):
+                words = fitting[at : at + WORDS]
                 ids, lengths[words] = self._merge_short(raw, starts[words], sizes[words], width)
                 found.append((words, ids))
         for word in np.flatnonzero(sizes > least).tolist():
@@ -219,40 +225,43 @@ class WordBpe:
     def _merge_short(
         self, raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words of at most ``width`` bytes, one matrix row each."""
-        rows, column = np.arange(len(sizes)), np.arange(width + 1)
-        used = column < sizes[:, None]
-        own = raw[np.minimum(starts[:, None] + column, len(raw) - 1)]
+        """Merge words of at most ``width`` bytes, one matrix column each.
+
+        A step then works on a few long rows, not on very many short ones.
+        """
+        words, place = np.arange(len(sizes)), np.arange(width + 1)[:, None]
+        used = place < sizes
+        own = raw[np.minimum(starts + place, len(raw) - 1)]
         parts = np.where(used, self._inner[own], 0)
-        parts[rows, sizes - 1] = self._last[own[rows, sizes - 1]]
+        parts[sizes - 1, words] = self._last[own[sizes - 1, words]]
         ranks = np.full(parts.shape, NO_RANK, np.int32)
-        inside = used[:, 1:]
-        ranks[:, :-1][inside] = self._ranks(parts[:, :-1][inside], parts[:, 1:][inside])
+        at_end = (place[1:] == sizes - 1).view(np.int8)
+        ranks[:-1] = np.where(used[1:], self._byte_ranks[at_end, own[:-1], own[1:]], NO_RANK)
 
         done, lengths = np.zeros_like(parts), sizes.copy()
-        while len(rows):
-            own = np.arange(len(rows))
-            at = ranks.argmin(1)
-            best = ranks[own, at]
+        while len(words):
+            own = np.arange(len(words))
+            at = ranks.argmin(0)
+            best = ranks[at, own]
             ended = best == NO_RANK
             if ended.any():
-                done[rows[ended]] = parts[ended]
+                done[:, words[ended]] = parts[:, ended]
                 going = ~ended
-                rows, parts, ranks = rows[going], parts[going], ranks[going]
-                at, best, own = at[going], best[going], own[: len(rows)]
+                words, parts, ranks = words[going], parts[:, going], ranks[:, going]
+                at, best, own = at[going], best[going], own[: len(words)]
             # Delete the boundary after ``at`` and close the gap.
-            closed = column[:-1] > at[:, None]
-            parts[:, :-1] = np.where(closed, parts[:, 1:], parts[:, :-1])
-            ranks[:, :-1] = np.where(closed, ranks[:, 1:], ranks[:, :-1])
-            parts[own, at] = self._merged[best]
-            lengths[rows] -= 1
+            closed = place[:-1] > at
+            parts[:-1] = np.where(closed, parts[1:], parts[:-1])
+            ranks[:-1] = np.where(closed, ranks[1:], ranks[:-1])
+            parts[at, own] = self._merged[best]
+            lengths[words] -= 1
             # Refresh the ranks on both sides of the merged part.
-            after = at + 1 < lengths[rows]
-            ranks[own, at] = NO_RANK
+            after = at + 1 < lengths[words]
+            ranks[at, own] = NO_RANK
             for beside, shift in ((after, 0), (at > 0, -1)):
-                row, left = own[beside], at[beside] + shift
-                ranks[row, left] = self._ranks(parts[row, left], parts[row, left + 1])
-        return done[column < lengths[:, None]], lengths
+                word, left = own[beside], at[beside] + shift
+                ranks[left, word] = self._ranks(parts[left, word], parts[left + 1, word])
+        return done.T[(place < lengths).T], lengths
 
     def _merge_long(self, word: bytes) -> np.ndarray:
         """Merge one long word with a heap of ranks over linked parts."""

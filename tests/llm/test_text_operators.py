@@ -89,6 +89,21 @@ def test_merkle_trees_tell_equality_and_edits(spark):
     assert len(rows[3].edited) == 1 and rows[0].edited == []
 
 
+def test_frequent_chunks_are_learned_once(library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    monkeypatch.setattr(bpe, "TOGETHER", 2)
+    with open(bpe.vocabulary_file(), encoding="utf-8") as file:
+        model = bpe.WordBpe(file.read())
+    learned, learn = Counter(), model._learn
+    monkeypatch.setattr(model, "_learn", lambda chunks: learned.update(chunks) or learn(chunks))
+    # Made up: odd texts, each followed by one that shares most of its words with the others.
+    texts = [t for i, text in enumerate(ODD) for t in (text, f"The same long words, again é{i} x{'yz' * i}!")]
+    for text, ids in zip(texts, model.encode_all(texts), strict=True):
+        expected = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.int32).tolist() == expected
+    assert learned["same"] == learned["words,"] == 1
+
+
 def _components(n: int, linked) -> list[int]:
     label = list(range(n))
     changed = True
